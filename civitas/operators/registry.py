@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.operators import ranking
+from civitas.operators.joins import small_side
 from civitas.sources.registry import scan_registry
 
 DEFAULT_CITY = "San Francisco"
@@ -66,11 +67,11 @@ def class_counts_labeled(registry: DataFrame, lookup: DataFrame, city_name: str
     """Class counts joined to lookup names on the exact code text; unmatched codes vanish.
 
     Counting happens before the join, so only one row per code meets the lookup, and the
-    lookup (one row per business class) is broadcast.
+    lookup (one row per business class) is broadcast once its size is checked.
     """
     counts = class_counts(registry, city_name)
     names = lookup.select("class_code", "class_name").dropDuplicates(["class_code"])
-    return counts.join(F.broadcast(names), on="class_code", how="inner").select(
+    return counts.join(small_side(names), on="class_code", how="inner").select(
         "class_code", "class_name", "n_businesses"
     )
 
@@ -113,7 +114,7 @@ def class_top_owners(registry: DataFrame, lookup: DataFrame, city_name: str = DE
     """Per labeled class, every owner tied for the most in-city businesses of that class."""
     names = lookup.select("class_code", "class_name").dropDuplicates(["class_code"])
     kept = registry.where(in_city(F.col("city"), city_name) & class_in_range(F.col("class_code")))
-    labeled = kept.join(F.broadcast(names), on="class_code", how="inner")
+    labeled = kept.join(small_side(names), on="class_code", how="inner")
     per_owner = labeled.groupBy("class_code", "class_name", "owner").agg(F.count(F.lit(1)).alias("n_businesses"))
     best = per_owner.groupBy("class_code").agg(F.max("n_businesses").alias("n_businesses"))
     return per_owner.join(best, on=["class_code", "n_businesses"], how="left_semi").select(

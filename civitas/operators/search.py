@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.text import md5_bucket, normalize_keyword, smoothed_idf, terms
+from civitas.operators.joins import small_side
 from civitas.operators.ranking import top_k_per_group
 from civitas.operators.tfidf import line_count
 
@@ -108,8 +109,7 @@ def _keyword_set(search_terms: DataFrame) -> DataFrame:
 
 
 def _maybe_broadcast(keywords: DataFrame) -> DataFrame:
-    n = keywords.limit(MAX_BROADCAST_KEYWORDS + 1).count()
-    return F.broadcast(keywords) if n <= MAX_BROADCAST_KEYWORDS else keywords
+    return small_side(keywords, MAX_BROADCAST_KEYWORDS)
 
 
 def _batch_hits(docs: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _batch_scored(docs: DataFrame, search_terms: DataFrame) -> DataFrame:
     hits = _batch_hits(docs, keywords)
     dfs = hits.groupBy("term_id").agg(F.count(F.lit(1)).alias("df"))
     idf = smoothed_idf(line_count(docs), F.col("df"))
-    return hits.join(F.broadcast(dfs.select("term_id", idf.alias("idf"))), on="term_id").select(
+    return hits.join(_maybe_broadcast(dfs.select("term_id", idf.alias("idf"))), on="term_id").select(
         "term_id", "line_no", "doc_id", (F.col("tf") * F.col("idf")).cast("double").alias("score")
     )
 
