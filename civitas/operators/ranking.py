@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.session import materialize
+
 
 def ties_for_max(df: DataFrame, value_col: str) -> DataFrame:
     """Rows of ``df`` whose ``value_col`` equals its maximum; empty input gives no rows."""
@@ -49,7 +51,7 @@ def global_positions(df: DataFrame, order: list[Column], position_col: str = "po
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(numbered)
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -26,6 +26,7 @@ from civitas.functions.text import md5_bucket, normalize_keyword, smoothed_idf,
 from civitas.operators.joins import small_side
 from civitas.operators.ranking import top_k_per_group
 from civitas.operators.tfidf import line_count
+from civitas.session import materialize
 
 # Stored keyword sets are broadcast to the token scan; larger sets are shuffled instead.
 MAX_BROADCAST_KEYWORDS = 100_000
@@ -44,20 +45,29 @@ def keyword_bucket(keyword: str, num_features: int) -> int:
 
 
 def _term_count(text: Column, keyword: str | None, num_features: int | None) -> Column:
+    """Occurrences of the keyword (or of its hash bucket) among the terms of ``text``."""
     if keyword is None:
         return F.lit(0).cast("bigint")
+    words = terms(text)
     if num_features is None:
-
-        def hit(t: Column) -> Column:
-            return t == F.lit(keyword)
-
+        # Terms minus the terms left after removing the keyword: compiled, no lambda.
+        count = F.size(words) - F.size(F.array_remove(words, F.lit(keyword)))
     else:
         bucket = keyword_bucket(keyword, num_features)
+        count = F.size(F.filter(words, lambda t: md5_bucket(t, num_features) == F.lit(bucket)))
+    return F.coalesce(count, F.lit(0)).cast("bigint")
+
 
-        def hit(t: Column) -> Column:
-            return md5_bucket(t, num_features) == F.lit(bucket)
+def _hashed_hits(docs: DataFrame, keyword: str, num_features: int) -> DataFrame:
+    """(line_no, doc_id, tf) of lines holding terms in the keyword's bucket.
 
-    return F.coalesce(F.size(F.filter(terms(text), hit)), F.lit(0)).cast("bigint")
+    Terms are exploded and hashed in generated code, and only terms in the bucket survive
+    to the per-line count, so the shuffle carries one partial count per matching line.
+    """
+    bucket = keyword_bucket(keyword, num_features)
+    tokens = docs.select("line_no", "doc_id", F.explode(terms(F.col("text"))).alias("term"))
+    in_bucket = tokens.where(md5_bucket(F.col("term"), num_features) == F.lit(bucket))
+    return in_bucket.groupBy("line_no", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def keyword_tf(docs: DataFrame, keyword: str | None, num_features: int | None = None) -> DataFrame:
@@ -82,17 +92,32 @@ def keyword_matches(docs: DataFrame, keyword: str | None, num_features: int | No
     kw = normalize_keyword(keyword)
     if kw is None:
         return docs.select("line_no", "doc_id", F.lit(0.0).alias("score")).limit(0)
-    candidates = docs
     if num_features is None:
         candidates = docs.where(F.lower(F.col("text")).contains(F.lit(kw)))
-    tf = candidates.select("line_no", "doc_id", _term_count(F.col("text"), kw, num_features).alias("tf")).where(F.col("tf") > 0)
-    scored = _with_scores(tf, line_count(docs))
+        tf = candidates.select("line_no", "doc_id", _term_count(F.col("text"), kw, None).alias("tf")).where(F.col("tf") > 0)
+    else:
+        tf = _hashed_hits(docs, kw, num_features)
+    # df and the scores both need the matching lines: count them once, keep them.
+    scored = _with_scores(materialize(tf), line_count(docs))
     return scored.where(F.col("score") > 0)
 
 
 def keyword_top_k(docs: DataFrame, keyword: str | None, k: int = 4, num_features: int | None = None) -> DataFrame:
-    """(rank, line_no, doc_id, score) for ranks 1..min(k, N), zero scores filling in."""
-    top = keyword_scores(docs, keyword, num_features).orderBy(*rank_order()).limit(k)
+    """(rank, line_no, doc_id, score) for ranks 1..min(k, N), zero scores filling in.
+
+    Scores are never negative, so the answer is the k best positive scores, filled up
+    with zero-score lines by greatest doc_id.  Both sides are cut to k rows before they
+    meet: the first k lines in id order always hold enough lines without a positive
+    score when fewer than k lines have one.
+    """
+    best = keyword_matches(docs, keyword, num_features).orderBy(*rank_order()).limit(k)
+    fill = (
+        docs.select("line_no", "doc_id", F.lit(0.0).alias("score"))
+        .orderBy(F.col("doc_id").desc(), F.col("line_no").asc())
+        .limit(k)
+    )
+    pool = best.unionByName(fill).groupBy("line_no", "doc_id").agg(F.max("score").alias("score"))
+    top = pool.orderBy(*rank_order()).limit(k)
     w = Window.orderBy(*rank_order())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "line_no", "doc_id", "score")
 
@@ -146,8 +171,15 @@ def keyword_batch_top_k(docs: DataFrame, search_terms: DataFrame, k: int = 4) ->
     positive = _batch_scored(docs, search_terms).where(F.col("score") > 0)
     best_positive = top_k_per_group(positive, ["term_id"], rank_order(), k).drop("rank")
     by_id = docs.select("line_no", "doc_id").orderBy(F.col("doc_id").desc(), F.col("line_no").asc()).limit(max(1, 2 * k - 1))
-    term_ids = keywords.agg(F.collect_set("term_id").alias("ids")).scalar()
-    fillers = by_id.select(F.explode(term_ids).alias("term_id"), "line_no", "doc_id", F.lit(0.0).alias("score"))
+    # At most 2k - 1 rows: attached to every keyword as a literal, without a join.
+    fill_rows = by_id.collect()
+    if fill_rows:
+        fill = F.array(*[F.struct(F.lit(r["line_no"]).cast("bigint").alias("line_no"), F.lit(r["doc_id"]).cast("string").alias("doc_id")) for r in fill_rows])
+        fillers = keywords.select("term_id", F.explode(fill).alias("f")).select(
+            "term_id", F.col("f.line_no").alias("line_no"), F.col("f.doc_id").alias("doc_id"), F.lit(0.0).alias("score")
+        )
+    else:
+        fillers = best_positive.limit(0)
     pool = best_positive.unionByName(fillers).groupBy("term_id", "line_no", "doc_id").agg(F.max("score").alias("score"))
     ranked = top_k_per_group(pool, ["term_id"], rank_order(), k)
     return ranked.select("term_id", F.col("rank").cast("int"), "line_no", "doc_id", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitas.operators import geo, ownership
 from civitas.plans.geo_jobs import DEFAULT_MODEL_ID, saved_centers
-from civitas.session import fresh_work_path, work_path
+from civitas.session import fresh_work_path, materialize, work_path
 from civitas.sources.lookup import scan_class_lookup
 from civitas.sources.ownership_csv import read_ownership_csv, write_ownership_csv
 from civitas.sources.tables import read_table
@@ -20,7 +20,7 @@ def _rows(spark: SparkSession, data_dir: str, model_id: int, keep_class_code: bo
 
 def ownership_assign(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Assign usable in-city businesses to the saved model and write the CSV export."""
-    rows = _rows(spark, data_dir, model_id).checkpoint(eager=True)
+    rows = materialize(_rows(spark, data_dir, model_id))
     write_ownership_csv(rows, work_path(spark, "exports", "ownership"))
     return rows
 

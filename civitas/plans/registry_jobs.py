@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civitas.operators import approx, ranking
 from civitas.operators import registry as reg
-from civitas.session import work_path
+from civitas.session import materialize, work_path
 from civitas.sources.lookup import scan_class_lookup
 from civitas.sources.registry import scan_registry, scan_registry_quoted
 from civitas.sources.reports import write_text_report
@@ -97,7 +97,7 @@ def _ranked_report(spark: SparkSession, counts: DataFrame, key: str, labels, nam
         lines = reg.ranked_report_lines(marked, key, labels)
         path = work_path(spark, "reports", name)
         write_text_report(lines, path, order_by=["section", "sort_n", "sort_key"])
-        return marked.select(key, "n_businesses", "is_top").checkpoint(eager=True)
+        return materialize(marked.select(key, "n_businesses", "is_top"))
     finally:
         marked.unpersist()
 

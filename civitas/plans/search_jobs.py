@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators import approx, corpus, search, tfidf
-from civitas.session import fresh_work_path
+from civitas.session import fresh_work_path, materialize
 from civitas.sources.corpus import scan_corpus
 from civitas.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def keyword_top_k_hashed(spark: SparkSession, data_dir: str, keyword: str | None
 def keyword_top4_search(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
     """The four best lines for a keyword; the corpus without them goes to a new location."""
     lines = read_table(spark, data_dir, "corpus_lines")
-    top = search.keyword_top_k(scan_corpus(lines), _keyword(spark, data_dir, keyword), TOP_K).checkpoint(eager=True)
+    top = materialize(search.keyword_top_k(scan_corpus(lines), _keyword(spark, data_dir, keyword), TOP_K))
     remaining = lines.join(F.broadcast(top.select("line_no")), on="line_no", how="left_anti")
     remaining.select("line_no", "line").write.mode("overwrite").parquet(fresh_work_path(spark, "corpus", "without_top4"))
     return top

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,6 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder, lineage cut.
+
+    Later reads come from the saved copy, so a lost executor does not force the whole
+    plan to be recomputed, and a result used twice is computed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the session's shared work folder, e.g. ``work_path(spark, 'reports', 'class')``."""
     return os.path.join(checkpoint_root(spark), "civitas", *parts)
