@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitas.operators.joins import small_side
+
 
 def duplicate_doc_ids(docs: DataFrame) -> DataFrame:
     """(doc_id, n_lines, n_distinct_texts, first_line_no) for ids on two or more lines."""
@@ -22,9 +24,9 @@ def remove_documents(lines: DataFrame, removals: DataFrame) -> DataFrame:
     """(line_no, line) of corpus lines whose id (text before the first tab) was not requested.
 
     Matching is exact text; repeated requests act once and NULL ids remove nothing.  The
-    anti-join lets the planner broadcast the request ids when they are small and shuffle
-    both sides otherwise.
+    request ids are broadcast when their count is checked small; otherwise both sides are
+    shuffled and AQE splits a partition swollen by a much-repeated id.
     """
     ids = removals.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
     keyed = lines.select(F.col("line_no").cast("bigint"), "line", F.substring_index(F.col("line"), "\t", 1).alias("doc_id"))
-    return keyed.join(ids, on="doc_id", how="left_anti").select("line_no", "line")
+    return keyed.join(small_side(ids), on="doc_id", how="left_anti").select("line_no", "line")

@@ -116,8 +116,10 @@ def class_top_owners(registry: DataFrame, lookup: DataFrame, city_name: str = DE
     kept = registry.where(in_city(F.col("city"), city_name) & class_in_range(F.col("class_code")))
     labeled = kept.join(small_side(names), on="class_code", how="inner")
     per_owner = labeled.groupBy("class_code", "class_name", "owner").agg(F.count(F.lit(1)).alias("n_businesses"))
+    # One row per labeled class: broadcast, so a dominant class (and its many one-business
+    # owners) is never gathered into one shuffle partition.
     best = per_owner.groupBy("class_code").agg(F.max("n_businesses").alias("n_businesses"))
-    return per_owner.join(best, on=["class_code", "n_businesses"], how="left_semi").select(
+    return per_owner.join(small_side(best), on=["class_code", "n_businesses"], how="left_semi").select(
         "class_code", "class_name", "owner", "n_businesses"
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions.text import md5_bucket, smoothed_idf, terms
+from civitas.operators.joins import fits_broadcast
+from civitas.session import materialize
 
 
 def line_count(docs: DataFrame) -> Column:
@@ -56,11 +58,35 @@ def inverse_document_frequency(docs: DataFrame, min_doc_freq: int = 1) -> DataFr
     return df.select("term", "doc_freq", idf.alias("idf"))
 
 
-def tfidf_weights(docs: DataFrame, min_doc_freq: int = 1) -> DataFrame:
-    """(line_no, term, tfidf) = tf * idf for every document line and distinct term."""
+# Rows of one term that a single join task should take; a more common term is split.
+ROWS_PER_SPLIT = 1_000_000
+
+
+def tfidf_weights(docs: DataFrame, min_doc_freq: int = 1, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """(line_no, term, tfidf) = tf * idf for every document line and distinct term.
+
+    A plain join on term would send every row of a stop word to one task.  Instead a term
+    with more than ``rows_per_split`` lines is split: its term-frequency rows get a split
+    id hashed from the line number, and its single idf row is repeated once per split, so
+    the join spreads that term over ceil(doc_freq / rows_per_split) tasks.  At most
+    (term-frequency rows) / ``rows_per_split`` terms can be split, so their list is small
+    and is broadcast after a size check.
+    """
     tf = term_frequencies(docs)
-    idf = inverse_document_frequency(docs, min_doc_freq).select("term", "idf")
-    return tf.join(idf, on="term", how="inner").select("line_no", "term", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    idf = materialize(inverse_document_frequency(docs, min_doc_freq))
+    weight = (F.col("tf") * F.col("idf")).alias("tfidf")
+    n_splits = F.ceil(F.col("doc_freq") / F.lit(rows_per_split)).cast("int")
+    split_terms = idf.where(F.col("doc_freq") > F.lit(rows_per_split)).select("term", n_splits.alias("n_splits"))
+    if not fits_broadcast(split_terms):
+        return tf.join(idf.select("term", "idf"), on="term", how="inner").select("line_no", "term", weight)
+    splits = F.broadcast(split_terms)
+    split_id = F.when(
+        F.col("n_splits").isNotNull(), F.pmod(F.xxhash64(F.col("line_no")), F.col("n_splits").cast("bigint")).cast("int")
+    ).otherwise(F.lit(0))
+    tagged = tf.join(splits, on="term", how="left").select("line_no", "term", "tf", split_id.alias("split"))
+    copies = F.when(F.col("n_splits").isNotNull(), F.sequence(F.lit(0), F.col("n_splits") - 1)).otherwise(F.array(F.lit(0)))
+    spread_idf = idf.join(splits, on="term", how="left").select("term", "idf", F.explode(copies).alias("split"))
+    return tagged.join(spread_idf, on=["term", "split"], how="inner").select("line_no", "term", weight)
 
 
 def top_terms_by_doc_freq(docs: DataFrame, n: int = 100) -> DataFrame:

@@ -109,3 +109,24 @@ def test_keyword_bucket_agrees_with_column_hash(spark):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = {r.w: r.b for r in df.select("w", md5_bucket(F.col("w"), 100000).alias("b")).collect()}
     assert got == {w: search.keyword_bucket(w, 100000) for w in words}
+
+
+def test_tfidf_weights_same_with_and_without_split_terms(spark):
+    docs = scan_corpus(corpus_df(spark, CORPUS))
+    n = len(CORPUS)
+    lines = {i + 1: _python_terms(line) for i, line in enumerate(CORPUS)}
+    dfreq = {}
+    for t in lines.values():
+        for term in set(t or []):
+            dfreq[term] = dfreq.get(term, 0) + 1
+    want = {
+        (ln, term): t.count(term) * math.log((n + 1) / (dfreq[term] + 1))
+        for ln, t in lines.items()
+        if t is not None
+        for term in set(t)
+    }
+    # One row per split splits every repeated term; a million leaves every term whole.
+    for rows_per_split in (1, 2, 1_000_000):
+        got = {(r.line_no, r.term): r.tfidf for r in tfidf.tfidf_weights(docs, rows_per_split=rows_per_split).collect()}
+        assert got.keys() == want.keys()
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-15) for k in want)
