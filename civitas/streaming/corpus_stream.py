@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civitas.functions.text import normalize_keyword, smoothed_idf, terms
-from civitas.operators import corpus
+from civitas.operators.joins import small_side
 from civitas.operators.search import keyword_tf
+from civitas.session import materialize
 from civitas.sources.corpus import scan_corpus
 from civitas.streaming.common import (
     LINES_SCHEMA,
@@ -89,37 +91,84 @@ def current_keyword_matches(spark: SparkSession, output: str) -> DataFrame:
     return scored.where(F.col("score") > 0)
 
 
-def start_doc_removals(spark: SparkSession, corpus_lines: DataFrame, source_dir: str, checkpoint: str, output: str, run_once: bool = True) -> StreamingQuery:
-    """Apply arriving removal requests to a stored copy of the corpus.
+# Buckets of the stored corpus; a batch of removal requests rewrites only its buckets.
+REMOVAL_BUCKETS = 256
 
-    Each batch records the requests it applied, then writes the corpus version that
-    follows the previous one with the requested ids removed.  A replayed batch rebuilds
-    the same version from the same predecessor, so no request is applied twice.
+
+def _doc_bucket(doc_id, buckets: int):
+    return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
+
+
+def _store_path(output: str) -> str:
+    return os.path.join(output, "corpus")
+
+
+def _read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(store)
+    except AnalysisException:
+        return None
+
+
+def store_corpus(corpus_lines: DataFrame, output: str, buckets: int = REMOVAL_BUCKETS) -> str:
+    """Write the corpus to be cleaned as (line_no, line, doc_id) partitioned by doc_id bucket."""
+    store = _store_path(output)
+    doc_id = F.substring_index(F.col("line"), "\t", 1)
+    (
+        corpus_lines.select(F.col("line_no").cast("bigint"), "line", doc_id.alias("doc_id"), _doc_bucket(doc_id, buckets).alias("bucket"))
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(store)
+    )
+    return store
+
+
+def start_doc_removals(
+    spark: SparkSession,
+    corpus_lines: DataFrame,
+    source_dir: str,
+    checkpoint: str,
+    output: str,
+    run_once: bool = True,
+    buckets: int = REMOVAL_BUCKETS,
+) -> StreamingQuery:
+    """Apply arriving removal requests to a stored, bucketed copy of the corpus.
+
+    The copy is written on the first start.  Each batch records the requests it applied,
+    then rewrites only the buckets its ids fall in, without the requested lines.  Removal
+    is idempotent, so a replayed batch writes the same buckets again; and readers also
+    drop recorded ids, which covers a bucket that lost all its lines (an overwrite with
+    no rows leaves the old files in place).  Request order does not matter.
     """
     requests = read_stream(spark, source_dir, REMOVALS_SCHEMA)
     applied_out = os.path.join(output, "applied")
-    versions = os.path.join(output, "corpus")
-    base = corpus_lines.select(F.col("line_no").cast("bigint"), "line")
-
-    def previous(batch_id: int) -> DataFrame:
-        published = read_batches(spark, versions, LINES_SCHEMA)
-        last = published.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return base
-        return published.where(F.col("batch_id") == last).select("line_no", "line")
+    store = _store_path(output)
+    if _read_store(spark, store) is None:
+        store_corpus(corpus_lines, output, buckets)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("request_id", "doc_id", "requested_at"), applied_out, batch_id)
-        remaining = corpus.remove_documents(previous(batch_id), batch)
-        write_batch(remaining, versions, batch_id)
+        ids = batch.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
+        touched = ids.select(_doc_bucket(F.col("doc_id"), buckets).alias("bucket")).distinct()
+        current = spark.read.parquet(store)
+        in_touched = current.join(small_side(touched), on="bucket", how="left_semi")
+        remaining = materialize(in_touched.join(small_side(ids), on="doc_id", how="left_anti"))
+        (
+            remaining.select("line_no", "line", "doc_id", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(store)
+        )
 
     return start(requests.writeStream.foreachBatch(publish), checkpoint, run_once)
 
 
 def current_corpus(spark: SparkSession, corpus_lines: DataFrame, output: str) -> DataFrame:
-    """The stored corpus after every applied request (the source table if none arrived)."""
-    published = read_batches(spark, os.path.join(output, "corpus"), LINES_SCHEMA)
-    last = published.agg(F.max("batch_id")).first()[0]
-    if last is None:
+    """The stored corpus after every applied request (the source table if none is stored)."""
+    current = _read_store(spark, _store_path(output))
+    if current is None:
         return corpus_lines.select(F.col("line_no").cast("bigint"), "line")
-    return published.where(F.col("batch_id") == last).select("line_no", "line")
+    applied = read_batches(spark, os.path.join(output, "applied"), REMOVALS_SCHEMA)
+    ids = applied.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    return current.join(ids, on="doc_id", how="left_anti").select("line_no", "line")
