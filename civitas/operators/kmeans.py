@@ -3,9 +3,10 @@
 The job asks for random starts and the best of several runs.  Running the runs one after
 another would read the points once per run and iteration; instead every iteration scores
 all still-moving runs in one pass: each task assigns its points to the nearest center of
-every run with vectorized numpy over Arrow batches and emits per-center partial sums, and
-one aggregate combines them.  Only the centers (runs x k
-rows) reach the driver.  Several values of k can share the same passes the same way.
+every run with vectorized numpy over Arrow batches and emits per-center partial sums.
+When those partial rows (tasks x runs x k) are few the driver adds them up directly;
+otherwise a shuffle aggregate combines them on the executors first, so only runs x k rows
+reach the driver.  Several values of k can share the same passes the same way.
 
 A run stops when no center moves farther than ``tol`` (a fixed point), or after
 ``max_iter`` updates.  A center that loses all its points keeps its place.  The winning
@@ -93,7 +94,12 @@ def _partial_sums(center_lat, center_lon):
     return score
 
 
-def _pass_stats(points: DataFrame, runs: dict[int, list[Center]]) -> dict[int, dict[int, tuple]]:
+# Per-task partial rows (tasks x runs x centers) small enough to add up on the driver
+# directly; above this a shuffle aggregate combines them on the executors first.
+_MAX_DRIVER_PARTIALS = 200_000
+
+
+def _pass_stats(points: DataFrame, runs: dict[int, list[Center]], n_partitions: int | None = None) -> dict[int, dict[int, tuple]]:
     """One pass: per run and nearest center, (n, sum_lat, sum_lon, sum_d2, sum_d).
 
     Ties between equally near centers go to the lower center index.
@@ -109,10 +115,16 @@ def _pass_stats(points: DataFrame, runs: dict[int, list[Center]]) -> dict[int, d
             center_lat[i, j] = la
             center_lon[i, j] = lo
     partial = points.mapInPandas(_partial_sums(center_lat, center_lon), _STATS_SCHEMA)
-    stats = partial.groupBy("run", "cid").agg(*[F.sum(c).alias(c) for c in ("n", "slat", "slon", "sd2", "sd")])
+    parts = n_partitions if n_partitions is not None else points.rdd.getNumPartitions()
+    if parts * len(order) * kmax > _MAX_DRIVER_PARTIALS:
+        partial = partial.groupBy("run", "cid").agg(*[F.sum(c).alias(c) for c in ("n", "slat", "slon", "sd2", "sd")])
+    sums = np.zeros((len(order), kmax, 5))
+    for row in partial.collect():
+        sums[int(row["run"]), int(row["cid"])] += (row["n"], row["slat"], row["slon"], row["sd2"], row["sd"])
     out: dict[int, dict[int, tuple]] = {r: {} for r in runs}
-    for row in stats.collect():
-        out[order[int(row["run"])]][int(row["cid"])] = (int(row["n"]), row["slat"], row["slon"], row["sd2"], row["sd"])
+    for i, j in zip(*np.nonzero(sums[:, :, 0])):
+        n, slat, slon, sd2, sd = sums[i, j]
+        out[order[i]][int(j)] = (int(n), float(slat), float(slon), float(sd2), float(sd))
     return out
 
 
@@ -153,6 +165,7 @@ def fit_many(
     if coords.rdd.getNumPartitions() < parallelism:
         coords = coords.repartition(parallelism)
     cached = coords.persist(StorageLevel.MEMORY_AND_DISK)
+    n_partitions = cached.rdd.getNumPartitions()
     try:
         n_points = cached.count()
         if n_points == 0:
@@ -167,7 +180,7 @@ def fit_many(
         for _ in range(max_iter):
             if not moving:
                 break
-            stats = _pass_stats(cached, {r: centers[r] for r in sorted(moving)})
+            stats = _pass_stats(cached, {r: centers[r] for r in sorted(moving)}, n_partitions)
             for r in sorted(moving):
                 old = centers[r]
                 new = []
@@ -179,7 +192,7 @@ def fit_many(
                 iterations[r] += 1
                 if shift <= tol:
                     moving.discard(r)
-        final = _pass_stats(cached, centers)
+        final = _pass_stats(cached, centers, n_partitions)
     finally:
         cached.unpersist()
 

@@ -142,3 +142,15 @@ def test_ownership_profile_agrees_with_its_parts(spark, data_root):
     for r in ownership_jobs.portfolio_size_histogram(spark, data_dir).collect():
         n, mean = profile[("portfolio", str(r.n_businesses))]
         assert n == r.n_owners and mean == pytest.approx(r.mean_tax)
+
+
+def test_partial_sums_combine_the_same_on_executors_and_driver(spark, monkeypatch):
+    # Made-up points on a skewed grid, spread over several partitions.
+    raw = [(float(i % 7), float((i * i) % 11)) for i in range(300)] + [(3.0, 3.0)] * 100
+    df = spark.createDataFrame(raw, "lat double, lon double").repartition(5)
+    on_driver = kmeans.fit(df, k=3, runs=4, seed=11)
+    monkeypatch.setattr(kmeans, "_MAX_DRIVER_PARTIALS", 0)
+    on_executors = kmeans.fit(df, k=3, runs=4, seed=11)
+    assert on_driver.iterations == on_executors.iterations
+    np.testing.assert_allclose([c[1:] for c in on_driver.centers], [c[1:] for c in on_executors.centers], rtol=1e-12)
+    assert on_driver.cost == pytest.approx(on_executors.cost, rel=1e-12)
