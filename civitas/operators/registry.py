@@ -76,6 +76,21 @@ def class_counts_labeled(registry: DataFrame, lookup: DataFrame, city_name: str
     )
 
 
+def class_counts_by_city(registry: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(city, class_code, class_name, n_businesses) for every raw city value at once.
+
+    The class job for one city, run for all of them in a single pass: in-range codes are
+    counted per (city, code) before the lookup join, so a dominant city is pre-aggregated
+    in each task, and codes missing from the lookup vanish as in the one-city job.
+    """
+    kept = registry.where(F.col("city").isNotNull() & class_in_range(F.col("class_code")))
+    counts = kept.groupBy("city", "class_code").agg(F.count(F.lit(1)).alias("n_businesses"))
+    names = lookup.select("class_code", "class_name").dropDuplicates(["class_code"])
+    return counts.join(small_side(names), on="class_code", how="inner").select(
+        "city", "class_code", "class_name", "n_businesses"
+    )
+
+
 # Report line of the class job: label, class name, label, count.
 CLASS_REPORT_TEMPLATE = ("jenis_bisnis : ", " jumlah_stan: ")
 

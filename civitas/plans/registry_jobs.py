@@ -51,6 +51,11 @@ def class_counts_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.class_counts_labeled(_in_city(spark, data_dir), _lookup(spark, data_dir))
 
 
+def class_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled class counts for every city spelling, so one pass serves every city."""
+    return reg.class_counts_by_city(scan_registry(_lines(spark, data_dir)), _lookup(spark, data_dir))
+
+
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, label and write one report line per class; returns the written report."""
     labeled = reg.class_counts_labeled(_in_city(spark, data_dir), _lookup(spark, data_dir))
