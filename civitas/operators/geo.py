@@ -124,6 +124,62 @@ def assign_points(points: DataFrame, centers: list[tuple[int, float, float]]) ->
     )
 
 
+def _silhouette(lat: Column, lon: Column, centers: list[tuple[int, float, float]]) -> Column:
+    """Simplified silhouette of a point: (b - a) / max(a, b) for the nearest (a) and
+    second-nearest (b) center distances; 0 when both are 0, NULL with a single center."""
+    if len(centers) < 2:
+        return F.lit(None).cast("double")
+    d2s = []
+    for _, clat, clon in centers:
+        dlat = lat - F.lit(clat)
+        dlon = lon - F.lit(clon)
+        d2s.append(dlat * dlat + dlon * dlon)
+    ordered = F.array_sort(F.array(*d2s))
+    a = F.sqrt(F.get(ordered, 0))
+    b = F.sqrt(F.get(ordered, 1))
+    return F.when(b > F.lit(0.0), (b - a) / b).otherwise(F.lit(0.0))
+
+
+def model_separation(points: DataFrame, models: DataFrame) -> DataFrame:
+    """(model_id, k, n_points, mean_silhouette) for every saved model, scored on ``points``.
+
+    Each point's silhouette uses only its distances to the model's centers, so the cost is
+    points x centers and no point pairs are formed.  Higher is better separated; it
+    complements the clustering cost, which always falls as k grows.  The centers of all
+    models (copies collapsed) are compiled into expressions after a size check, and one
+    pass over the points scores every model.
+    """
+    rows = (
+        models.select(F.col("model_id").cast("int"), F.col("cluster_id").cast("int"), F.col("lat").cast("double"), F.col("lon").cast("double"))
+        .dropDuplicates(["model_id", "cluster_id"])
+        .limit(MAX_CENTERS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_CENTERS:
+        raise ValueError(f"saved models hold at most {MAX_CENTERS} centers together")
+    by_model: dict[int, list[tuple[int, float, float]]] = {}
+    for r in rows:
+        by_model.setdefault(r["model_id"], []).append((r["cluster_id"], r["lat"], r["lon"]))
+    spark = points.sparkSession
+    catalog = spark.createDataFrame(sorted((m, len(c)) for m, c in by_model.items()), "model_id int, k int")
+    if not by_model:
+        return catalog.select("model_id", "k", F.lit(0).cast("bigint").alias("n_points"), F.lit(None).cast("double").alias("mean_silhouette"))
+    scores = F.array(
+        *[
+            F.struct(F.lit(m).alias("model_id"), _silhouette(F.col("lat"), F.col("lon"), sorted(c)).alias("s"))
+            for m, c in sorted(by_model.items())
+        ]
+    )
+    per_model = (
+        points.select(F.explode(scores).alias("x"))
+        .groupBy(F.col("x.model_id").alias("model_id"))
+        .agg(F.count(F.lit(1)).alias("n_points"), F.avg("x.s").alias("mean_silhouette"))
+    )
+    return catalog.join(F.broadcast(per_model), on="model_id", how="left").select(
+        "model_id", "k", F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint").alias("n_points"), "mean_silhouette"
+    )
+
+
 def clustering_error(assigned: DataFrame) -> DataFrame:
     """(sum_distance, sum_squared_distance, n_points) of assigned points; zeros when empty."""
     return assigned.agg(

@@ -55,6 +55,11 @@ def kmeans_error(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MOD
     return geo.clustering_error(kmeans_assign(spark, data_dir, model_id))
 
 
+def model_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean simplified silhouette of the clean in-city locations for every saved model."""
+    return geo.model_separation(_points(spark, data_dir), read_table(spark, data_dir, "center_models"))
+
+
 def map_layer(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     models = read_table(spark, data_dir, "center_models")
     return geo.map_layer(_points(spark, data_dir), model_centers(models, model_id))

@@ -154,3 +154,20 @@ def test_partial_sums_combine_the_same_on_executors_and_driver(spark, monkeypatc
     assert on_driver.iterations == on_executors.iterations
     np.testing.assert_allclose([c[1:] for c in on_driver.centers], [c[1:] for c in on_executors.centers], rtol=1e-12)
     assert on_driver.cost == pytest.approx(on_executors.cost, rel=1e-12)
+
+
+def test_model_separation_edges(spark):
+    from civitas.operators import geo
+
+    # Made-up points and models: model 1 has one center, model 2 two far-apart centers,
+    # model 3 two copies of the same center location, model 9 a copied center row.
+    points = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (10.0, 0.0)], "lat double, lon double")
+    models = spark.createDataFrame(
+        [(1, 0, 0.0, 0.0), (2, 0, 0.0, 0.0), (2, 1, 10.0, 0.0), (3, 0, 5.0, 5.0), (3, 1, 5.0, 5.0), (9, 0, 1.0, 1.0), (9, 0, 1.0, 1.0)],
+        "model_id int, cluster_id int, lat double, lon double",
+    )
+    got = {r.model_id: r for r in geo.model_separation(points, models).collect()}
+    assert got[1].k == 1 and got[1].n_points == 3 and got[1].mean_silhouette is None
+    assert got[2].k == 2 and got[2].mean_silhouette == pytest.approx(1.0)
+    assert got[3].mean_silhouette == pytest.approx(0.0)
+    assert got[9].k == 1
