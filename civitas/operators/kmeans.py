@@ -50,34 +50,40 @@ _STATS_SCHEMA = "run int, cid int, n long, slat double, slon double, sd2 double,
 _CELLS_PER_CHUNK = 2_000_000
 
 
-def _partial_sums(center_lat, center_lon):
-    """Per-partition partial sums for every run: the map side of one Lloyd iteration."""
+def _partial_sums(groups, n_runs: int, kmax: int):
+    """Per-partition partial sums for every run: the map side of one Lloyd iteration.
+
+    ``groups`` holds (run rows, center lats, center lons) for runs with the same number of
+    centers, so no distance is computed for padding when runs of several k share a pass.
+    """
 
     def score(batches):
         import numpy as np
         import pandas as pd
 
-        n_runs, kmax = center_lat.shape
-        acc = np.zeros((5, n_runs * kmax))
-        offsets = (np.arange(n_runs) * kmax)[None, :]
-        step = max(1, _CELLS_PER_CHUNK // (n_runs * kmax))
+        size = n_runs * kmax
+        acc = np.zeros((5, size))
         for pdf in batches:
             lat_all = pdf["lat"].to_numpy(dtype="float64")
             lon_all = pdf["lon"].to_numpy(dtype="float64")
-            for lo in range(0, len(lat_all), step):
-                lat = lat_all[lo : lo + step, None, None]
-                lon = lon_all[lo : lo + step, None, None]
-                d2 = (lat - center_lat[None]) ** 2 + (lon - center_lon[None]) ** 2
-                d2 = np.where(np.isnan(d2), np.inf, d2)
-                cid = d2.argmin(axis=2)
-                best = np.take_along_axis(d2, cid[:, :, None], axis=2)[:, :, 0]
-                idx = (cid + offsets).ravel()
-                size = n_runs * kmax
-                acc[0] += np.bincount(idx, minlength=size)
-                acc[1] += np.bincount(idx, weights=np.repeat(lat[:, 0, 0], n_runs), minlength=size)
-                acc[2] += np.bincount(idx, weights=np.repeat(lon[:, 0, 0], n_runs), minlength=size)
-                acc[3] += np.bincount(idx, weights=best.ravel(), minlength=size)
-                acc[4] += np.bincount(idx, weights=np.sqrt(best).ravel(), minlength=size)
+            for rows, center_lat, center_lon in groups:
+                g, k = center_lat.shape
+                offsets = (rows * kmax)[None, :]
+                step = max(1, _CELLS_PER_CHUNK // (g * k))
+                for lo in range(0, len(lat_all), step):
+                    lat = lat_all[lo : lo + step, None, None]
+                    lon = lon_all[lo : lo + step, None, None]
+                    d2 = (lat - center_lat[None]) ** 2 + (lon - center_lon[None]) ** 2
+                    # Infinite coordinates give NaN distances; they rank last, not first.
+                    d2 = np.where(np.isnan(d2), np.inf, d2)
+                    cid = d2.argmin(axis=2)
+                    best = np.take_along_axis(d2, cid[:, :, None], axis=2)[:, :, 0]
+                    idx = (cid + offsets).ravel()
+                    acc[0] += np.bincount(idx, minlength=size)
+                    acc[1] += np.bincount(idx, weights=np.repeat(lat[:, 0, 0], g), minlength=size)
+                    acc[2] += np.bincount(idx, weights=np.repeat(lon[:, 0, 0], g), minlength=size)
+                    acc[3] += np.bincount(idx, weights=best.ravel(), minlength=size)
+                    acc[4] += np.bincount(idx, weights=np.sqrt(best).ravel(), minlength=size)
         hit = np.nonzero(acc[0])[0]
         yield pd.DataFrame(
             {
@@ -108,13 +114,18 @@ def _pass_stats(points: DataFrame, runs: dict[int, list[Center]], n_partitions:
 
     order = sorted(runs)
     kmax = max(len(runs[r]) for r in order)
-    center_lat = np.full((len(order), kmax), np.nan)
-    center_lon = np.full((len(order), kmax), np.nan)
+    by_k: dict[int, list[int]] = {}
     for i, r in enumerate(order):
-        for j, (la, lo) in enumerate(runs[r]):
-            center_lat[i, j] = la
-            center_lon[i, j] = lo
-    partial = points.mapInPandas(_partial_sums(center_lat, center_lon), _STATS_SCHEMA)
+        by_k.setdefault(len(runs[r]), []).append(i)
+    groups = [
+        (
+            np.array(rows),
+            np.array([[c[0] for c in runs[order[i]]] for i in rows], dtype="float64"),
+            np.array([[c[1] for c in runs[order[i]]] for i in rows], dtype="float64"),
+        )
+        for _, rows in sorted(by_k.items())
+    ]
+    partial = points.mapInPandas(_partial_sums(groups, len(order), kmax), _STATS_SCHEMA)
     parts = n_partitions if n_partitions is not None else points.rdd.getNumPartitions()
     if parts * len(order) * kmax > _MAX_DRIVER_PARTIALS:
         partial = partial.groupBy("run", "cid").agg(*[F.sum(c).alias(c) for c in ("n", "slat", "slon", "sd2", "sd")])
