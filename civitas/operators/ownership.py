@@ -18,6 +18,7 @@ from civitas.functions import coords
 from civitas.operators import ranking
 from civitas.operators.geo import assign_points
 from civitas.operators.joins import small_side
+from civitas.sources.lookup import class_names
 
 
 def ownership_rows(geo: DataFrame, centers: list[tuple[int, float, float]], keep_class_code: bool = False) -> DataFrame:
@@ -104,7 +105,7 @@ def owner_first_seen_ids(own: DataFrame, order_col: str = "line_no") -> DataFram
 
 def cluster_class_mix(own_with_class: DataFrame, lookup: DataFrame) -> DataFrame:
     """(cluster_id, class_code, class_name, n_businesses) for labeled class codes."""
-    names = lookup.select("class_code", "class_name").dropDuplicates(["class_code"])
+    names = class_names(lookup)
     counted = own_with_class.groupBy("cluster_id", "class_code").agg(F.count(F.lit(1)).alias("n_businesses"))
     return counted.join(small_side(names), on="class_code", how="inner").select(
         "cluster_id", "class_code", "class_name", "n_businesses"

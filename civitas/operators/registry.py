@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civitas.operators import ranking
 from civitas.operators.joins import small_side
+from civitas.sources.lookup import class_names
 from civitas.sources.registry import scan_registry
 
 DEFAULT_CITY = "San Francisco"
@@ -70,7 +71,7 @@ def class_counts_labeled(registry: DataFrame, lookup: DataFrame, city_name: str
     lookup (one row per business class) is broadcast once its size is checked.
     """
     counts = class_counts(registry, city_name)
-    names = lookup.select("class_code", "class_name").dropDuplicates(["class_code"])
+    names = class_names(lookup)
     return counts.join(small_side(names), on="class_code", how="inner").select(
         "class_code", "class_name", "n_businesses"
     )
@@ -85,7 +86,7 @@ def class_counts_by_city(registry: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     kept = registry.where(F.col("city").isNotNull() & class_in_range(F.col("class_code")))
     counts = kept.groupBy("city", "class_code").agg(F.count(F.lit(1)).alias("n_businesses"))
-    names = lookup.select("class_code", "class_name").dropDuplicates(["class_code"])
+    names = class_names(lookup)
     return counts.join(small_side(names), on="class_code", how="inner").select(
         "city", "class_code", "class_name", "n_businesses"
     )
@@ -127,7 +128,7 @@ def owner_counts_ordered(registry: DataFrame, city_name: str = DEFAULT_CITY) ->
 
 def class_top_owners(registry: DataFrame, lookup: DataFrame, city_name: str = DEFAULT_CITY) -> DataFrame:
     """Per labeled class, every owner tied for the most in-city businesses of that class."""
-    names = lookup.select("class_code", "class_name").dropDuplicates(["class_code"])
+    names = class_names(lookup)
     kept = registry.where(in_city(F.col("city"), city_name) & class_in_range(F.col("class_code")))
     labeled = kept.join(small_side(names), on="class_code", how="inner")
     per_owner = labeled.groupBy("class_code", "class_name", "owner").agg(F.count(F.lit(1)).alias("n_businesses"))

@@ -20,3 +20,12 @@ def scan_class_lookup(lines: DataFrame) -> DataFrame:
         fld.piece(F.col("parts"), 0).alias("class_code"),
         fld.piece(F.col("parts"), 1).alias("class_name"),
     )
+
+
+def class_names(lookup: DataFrame) -> DataFrame:
+    """One (class_code, class_name) per code of a scanned lookup.
+
+    A code listed twice keeps its smallest name, so the label never depends on how the
+    lookup was split into tasks.
+    """
+    return lookup.groupBy("class_code").agg(F.min("class_name").alias("class_name"))

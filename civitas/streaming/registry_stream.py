@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civitas.operators import geo
 from civitas.operators import registry as reg
 from civitas.operators.joins import small_side
+from civitas.sources.lookup import class_names
 from civitas.streaming.common import LINES_SCHEMA, latest_per_key, read_batches, read_stream, start, write_batch
 
 OWNER_COUNTS_SCHEMA = "owner string, n_businesses long"
@@ -21,7 +22,7 @@ ASSIGN_SCHEMA = "line_no long, lat double, lon double, cluster_id int, distance
 def start_class_counts(spark: SparkSession, source_dir: str, lookup: DataFrame, checkpoint: str, output: str, run_once: bool = True) -> StreamingQuery:
     """Labeled in-city class counts; the whole (one row per class) table is republished per batch."""
     lines = read_stream(spark, source_dir, LINES_SCHEMA)
-    names = small_side(lookup.select("class_code", "class_name").dropDuplicates(["class_code"]))
+    names = small_side(class_names(lookup))
     kept = reg.scan_in_city(lines).where(reg.class_in_range(F.col("class_code")))
     counts = kept.join(names, on="class_code", how="inner").groupBy("class_code", "class_name").agg(
         F.count(F.lit(1)).alias("n_businesses")

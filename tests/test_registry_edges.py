@@ -94,3 +94,14 @@ def test_duplicate_lines_compare_whole_text(spark):
     lines = lines_df(spark, ["x,y", "x,y", "X,y", "x,y "])
     rows = reg.duplicate_lines(lines).collect()
     assert [(r.line, r.n_copies, r.first_line_no) for r in rows] == [("x,y", 2, 0)]
+
+
+def test_code_listed_twice_in_lookup_keeps_one_name(spark):
+    from civitas.sources.lookup import class_names, scan_class_lookup
+
+    # Made-up lookup: code 7 listed twice with different names.
+    lookup = scan_class_lookup(lookup_df(spark, ["7. Retail", "7. Apparel", "8. Food"]))
+    names = {r.class_code: r.class_name for r in class_names(lookup).collect()}
+    assert names == {"7": " Apparel", "8": " Food"}
+    counts = reg.class_counts_labeled(scan_registry(lines_df(spark, [registry_line(code="7")] * 2)), lookup).collect()
+    assert [(r.class_code, r.class_name, r.n_businesses) for r in counts] == [("7", " Apparel", 2)]
