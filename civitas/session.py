@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Work folder of each running application, so that it never moves between calls.
+_ROOTS: dict[str, str] = {}
+
 
 def local_session(cores: int = 8, app_name: str = "civitas") -> SparkSession:
     """A local session sized for development: few shuffle partitions, AQE on, no UI."""
@@ -40,14 +43,24 @@ def local_session(cores: int = 8, app_name: str = "civitas") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, creating a private one only if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="civitas-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    """The shared work folder of this session, the same on every call.
+
+    It is the folder named by ``spark.checkpoint.dir``, else the one the caller gave to
+    ``setCheckpointDir``.  A session on this machine alone that has neither gets a private
+    temporary folder.  A cluster without a shared folder is an error: files written to one
+    machine's disk could not be read by the others.
+    """
+    context = spark.sparkContext
+    root = _ROOTS.get(context.applicationId)
+    if root is None:
+        root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+            root = tempfile.mkdtemp(prefix="civitas-checkpoints-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        _ROOTS[context.applicationId] = root
     return root
 
 
