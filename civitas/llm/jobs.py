@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from civitas.llm.bpe import encode_documents
 from civitas.llm.decontaminate import benchmark_matches
 from civitas.llm.exact_dedup import DigestIndex, deduplicate, text_digest
+from civitas.llm.html_text import main_text
+from civitas.llm.language import document_languages, fit_languages
+from civitas.llm.licences import document_licences, fit_licences
 from civitas.llm.near_dedup import near_duplicate_groups
 from civitas.llm.toxicity import THRESHOLD, fit_toxicity
+from civitas.llm.warc import read_archive, write_archive
 from civitas.session import fresh_work_path
 from civitas.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Pages carry no capture time; their records get this one.
+CAPTURE_DATE = "2026-01-01T00:00:00Z"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +78,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(documents.where("NOT held_out"), read(spark, data_dir, "labels"))
     scored = model.score(documents)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as web records, read them back and tell what each record holds."""
+    path = fresh_work_path(spark, "archives", "pages")
+    write_archive(read(spark, data_dir, "pages"), path, CAPTURE_DATE)
+    records = read_archive(spark, path)
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without the site's furniture."""
+    return main_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document, learned from two thirds of the labelled ones."""
+    documents = read(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 3) == 1)
+    found = document_languages(documents.select(F.struct("doc_id", "held_out").alias("row"), "text"), fit_languages(documents.where("NOT held_out")), "row")
+    return found.select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families that the notices in each document name."""
+    documents = read(spark, data_dir, "documents")
+    return document_licences(documents, fit_licences(documents))

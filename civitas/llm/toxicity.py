@@ -177,7 +177,7 @@ def fit_toxicity(
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_documents)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = materialize(texts.join(chosen, "id").withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))))
+    sample = materialize(texts.join(F.broadcast(chosen), "id").withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))))
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     total = sum(counts.values())
     if min(counts.get(0, 0), counts.get(1, 0)) < 10:
