@@ -11,9 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Registry field positions, counted from 0 after splitting on every comma.
+LOCATION_ID = 0
+ACCOUNT = 1
 OWNER = 2
 STREET = 4
 CITY = 5
+LOCATION_START = 10
+LOCATION_END = 11
 CLASS_CODE = 12
 LATITUDE = 17
 LONGITUDE = 18

@@ -9,10 +9,13 @@ from civitas.operators.joins import small_side
 
 
 def duplicate_doc_ids(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_lines, n_distinct_texts, first_line_no) for ids on two or more lines."""
+    """(doc_id, n_lines, n_distinct_texts, first_line_no) for ids on two or more lines.
+
+    Texts are told apart by their digest, so no text crosses the shuffle.
+    """
     grouped = docs.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("text").alias("n_distinct_texts"),
+        F.count_distinct(F.sha2("text", 256)).alias("n_distinct_texts"),
         F.min("line_no").alias("first_line_no"),
     )
     return grouped.where(F.col("n_lines") >= 2).select(

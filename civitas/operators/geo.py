@@ -5,9 +5,8 @@ contains the city name (case-sensitive), and both coordinate fields clean to fin
 decimals (see ``functions.coords``).  Lines the location jobs cannot use get the first
 reason they fail, in the order the checks are made.
 
-Nearest-center assignment compiles the (small, size-checked) set of centers into column
-expressions, so each point is scored in whole-stage generated code without joining points
-to centers or calling Python.
+Nearest-center assignment turns a model's centers into column expressions, so each point is
+scored without joining points to centers or calling Python.
 """
 
 from __future__ import annotations
@@ -20,18 +19,26 @@ from civitas.functions import fields as fld
 from civitas.operators.registry import DEFAULT_CITY, in_city
 from civitas.sources.registry import scan_registry
 
-# Centers are compiled into expressions; a model larger than this is not a center set.
-MAX_CENTERS = 4096
+# Up to so many centers are written out one by one, which compiles to straight code; a larger
+# set is one array that an expression runs over.
+WRITTEN_OUT_CENTERS = 64
+# Centers of saved models that one pass over the points scores.
+CENTERS_PER_PASS = 2048
 
 # Viewport of the city map: latitude and longitude bounds, lower-left corner first.
 CITY_VIEWPORT = (37.0, -122.7, 37.9, -122.1)
 
 
-def geo_rows(lines: DataFrame, city_name: str = DEFAULT_CITY) -> DataFrame:
-    """(line_no, owner, class_code, lat, lon) for every in-city line with usable coordinates."""
+def geo_rows(lines: DataFrame, city_name: str = DEFAULT_CITY, fields: dict[str, int] | None = None) -> DataFrame:
+    """(line_no, owner, class_code, lat, lon) for every in-city line with usable coordinates.
+
+    ``fields`` adds columns: the raw text of the field at each named position.
+    """
+    fields = fields or {}
     candidates = lines.where(F.col("line").contains(city_name))
-    reg = scan_registry(candidates)
+    reg = scan_registry(candidates, fields)
     parsed = reg.select(
+        *fields,
         "line_no",
         "owner",
         "class_code",
@@ -45,7 +52,7 @@ def geo_rows(lines: DataFrame, city_name: str = DEFAULT_CITY) -> DataFrame:
         & in_city(F.col("city"), city_name)
         & F.col("lat").isNotNull()
         & F.col("lon").isNotNull()
-    ).select("line_no", "owner", "class_code", "lat", "lon")
+    ).select("line_no", "owner", "class_code", "lat", "lon", *fields)
 
 
 def geo_points(lines: DataFrame, city_name: str = DEFAULT_CITY) -> DataFrame:
@@ -94,23 +101,29 @@ def split_usable(lines: DataFrame, city_name: str = DEFAULT_CITY) -> tuple[DataF
 
 
 def collect_centers(centers: DataFrame) -> list[tuple[int, float, float]]:
-    """The (cluster_id, lat, lon) rows of a center set, after checking its size."""
-    rows = centers.select("cluster_id", "lat", "lon").limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"a center set has at most {MAX_CENTERS} rows")
+    """The (cluster_id, lat, lon) rows of one model's centers, by id."""
+    rows = centers.select("cluster_id", "lat", "lon").collect()
     return sorted((int(r["cluster_id"]), float(r["lat"]), float(r["lon"])) for r in rows)
 
 
+def center_distances(lat: Column, lon: Column, centers: list[tuple[int, float, float]]) -> Column:
+    """Array of (d2, cluster_id): the squared distance of a point to every center."""
+
+    def away(center_lat: Column, center_lon: Column, cluster_id: Column) -> Column:
+        dlat, dlon = lat - center_lat, lon - center_lon
+        return F.struct((dlat * dlat + dlon * dlon).alias("d2"), cluster_id.cast("int").alias("cluster_id"))
+
+    if len(centers) <= WRITTEN_OUT_CENTERS:
+        return F.array(*[away(F.lit(clat), F.lit(clon), F.lit(cid)) for cid, clat, clon in centers])
+    ids, lats, lons = (F.lit(list(values)) for values in zip(*centers))
+    return F.transform(F.arrays_zip(ids.alias("id"), lats.alias("lat"), lons.alias("lon")), lambda c: away(c["lat"], c["lon"], c["id"]))
+
+
 def nearest_center(lat: Column, lon: Column, centers: list[tuple[int, float, float]]) -> Column:
     """Struct (d2, cluster_id) of the nearest center; equal distances go to the lower id."""
     if not centers:
         return F.lit(None).cast("struct<d2:double,cluster_id:int>")
-    cands = []
-    for cid, clat, clon in centers:
-        dlat = lat - F.lit(clat)
-        dlon = lon - F.lit(clon)
-        cands.append(F.struct((dlat * dlat + dlon * dlon).alias("d2"), F.lit(cid).cast("int").alias("cluster_id")))
-    return F.array_min(F.array(*cands)) if len(cands) > 1 else cands[0]
+    return F.array_min(center_distances(lat, lon, centers))
 
 
 def assign_points(points: DataFrame, centers: list[tuple[int, float, float]]) -> DataFrame:
@@ -129,12 +142,7 @@ def _silhouette(lat: Column, lon: Column, centers: list[tuple[int, float, float]
     second-nearest (b) center distances; 0 when both are 0, NULL with a single center."""
     if len(centers) < 2:
         return F.lit(None).cast("double")
-    d2s = []
-    for _, clat, clon in centers:
-        dlat = lat - F.lit(clat)
-        dlon = lon - F.lit(clon)
-        d2s.append(dlat * dlat + dlon * dlon)
-    ordered = F.array_sort(F.array(*d2s))
+    ordered = F.array_sort(F.transform(center_distances(lat, lon, centers), lambda c: c["d2"]))
     a = F.sqrt(F.get(ordered, 0))
     b = F.sqrt(F.get(ordered, 1))
     return F.when(b > F.lit(0.0), (b - a) / b).otherwise(F.lit(0.0))
@@ -145,36 +153,33 @@ def model_separation(points: DataFrame, models: DataFrame) -> DataFrame:
 
     Each point's silhouette uses only its distances to the model's centers, so the cost is
     points x centers and no point pairs are formed.  Higher is better separated; it
-    complements the clustering cost, which always falls as k grows.  The centers of all
-    models (copies collapsed) are compiled into expressions after a size check, and one
-    pass over the points scores every model.
+    complements the clustering cost, which always falls as k grows.  One pass over the points
+    scores as many models as hold ``CENTERS_PER_PASS`` centers together.
     """
     rows = (
         models.select(F.col("model_id").cast("int"), F.col("cluster_id").cast("int"), F.col("lat").cast("double"), F.col("lon").cast("double"))
         .dropDuplicates(["model_id", "cluster_id"])
-        .limit(MAX_CENTERS + 1)
         .collect()
     )
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"saved models hold at most {MAX_CENTERS} centers together")
     by_model: dict[int, list[tuple[int, float, float]]] = {}
     for r in rows:
         by_model.setdefault(r["model_id"], []).append((r["cluster_id"], r["lat"], r["lon"]))
-    spark = points.sparkSession
-    catalog = spark.createDataFrame(sorted((m, len(c)) for m, c in by_model.items()), "model_id int, k int")
-    if not by_model:
-        return catalog.select("model_id", "k", F.lit(0).cast("bigint").alias("n_points"), F.lit(None).cast("double").alias("mean_silhouette"))
-    scores = F.array(
-        *[
-            F.struct(F.lit(m).alias("model_id"), _silhouette(F.col("lat"), F.col("lon"), sorted(c)).alias("s"))
-            for m, c in sorted(by_model.items())
-        ]
-    )
-    per_model = (
-        points.select(F.explode(scores).alias("x"))
-        .groupBy(F.col("x.model_id").alias("model_id"))
-        .agg(F.count(F.lit(1)).alias("n_points"), F.avg("x.s").alias("mean_silhouette"))
-    )
+    passes: list[list[int]] = []
+    room = 0
+    for model in sorted(by_model):
+        if room < len(by_model[model]):
+            passes.append([])
+            room = CENTERS_PER_PASS
+        passes[-1].append(model)
+        room -= len(by_model[model])
+    catalog = points.sparkSession.createDataFrame(sorted((m, len(c)) for m, c in by_model.items()), "model_id int, k int")
+    scored = points.select(F.lit(0).alias("model_id"), F.lit(0.0).alias("s")).limit(0)
+    for chosen in passes:
+        scores = F.array(
+            *[F.struct(F.lit(m).alias("model_id"), _silhouette(F.col("lat"), F.col("lon"), sorted(by_model[m])).alias("s")) for m in chosen]
+        )
+        scored = scored.union(points.select(F.inline(scores)))
+    per_model = scored.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_points"), F.avg("s").alias("mean_silhouette"))
     return catalog.join(F.broadcast(per_model), on="model_id", how="left").select(
         "model_id", "k", F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint").alias("n_points"), "mean_silhouette"
     )

@@ -10,7 +10,7 @@ reach the driver.  Several values of k can share the same passes the same way.
 
 A run stops when no center moves farther than ``tol`` (a fixed point), or after
 ``max_iter`` updates.  A center that loses all its points keeps its place.  The winning
-run is the one of least total squared distance, recomputed with its final centers; its
+run is the settled one of least total squared distance, recomputed with its final centers; its
 centers are numbered 0..k-1 by ascending (lat, lon).
 """
 
@@ -24,8 +24,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.operators.geo import MAX_CENTERS, nearest_center
-
 Center = tuple[float, float]
 
 
@@ -139,12 +137,14 @@ def _pass_stats(points: DataFrame, runs: dict[int, list[Center]], n_partitions:
     return out
 
 
-def _initial_centers(points: DataFrame, n_points: int, ks: dict[int, int], seed: int) -> dict[int, list[Center]]:
-    """Random starts: for each run, k distinct locations drawn from a bounded sample."""
-    need = sum(ks.values())
-    want = max(64, 20 * need)
-    fraction = 1.0 if n_points <= want else min(1.0, 3.0 * want / n_points)
-    sample = points.sample(False, fraction, seed=seed).select("lat", "lon").limit(want).collect()
+def _initial_centers(points: DataFrame, ks: dict[int, int], seed: int) -> dict[int, list[Center]]:
+    """Random starts: for each run, k distinct locations drawn from a bounded sample.
+
+    The sample holds the rows with the smallest random numbers, so every row has the same
+    chance wherever it is stored; each task sends on its own smallest ones only.
+    """
+    want = max(64, 20 * sum(ks.values()))
+    sample = points.select("lat", "lon", F.rand(seed).alias("draw")).orderBy("draw").limit(want).collect()
     pool = sorted({(float(r["lat"]), float(r["lon"])) for r in sample})
     if not pool:
         return {}
@@ -168,8 +168,8 @@ def fit_many(
     ``points`` has columns lat and lon.  The points are cached for the iterations and
     released at the end.  Returns one fit per k (absent when there are no points).
     """
-    if any(k < 1 or k > MAX_CENTERS for k in ks):
-        raise ValueError(f"k must lie in 1..{MAX_CENTERS}")
+    if any(k < 1 for k in ks):
+        raise ValueError("k must be at least 1")
     spark = points.sparkSession
     coords = points.select(F.col("lat").cast("double"), F.col("lon").cast("double"))
     parallelism = spark.sparkContext.defaultParallelism
@@ -185,7 +185,7 @@ def fit_many(
         for k in ks:
             for r in range(runs):
                 run_k[len(run_k)] = k
-        centers = _initial_centers(cached, n_points, run_k, seed)
+        centers = _initial_centers(cached, run_k, seed)
         moving = set(centers)
         iterations = {r: 0 for r in centers}
         for _ in range(max_iter):
@@ -211,7 +211,8 @@ def fit_many(
     for r, cs in centers.items():
         k = run_k[r]
         cost = sum(s[3] for s in final[r].values())
-        if k in best and best[k].cost <= cost:
+        # A run that settled beats one that was stopped, then the lower cost counts.
+        if k in best and (not best[k].converged, best[k].cost) <= (r in moving, cost):
             continue
         order = sorted(range(len(cs)), key=lambda i: cs[i])
         relabel = {old: new for new, old in enumerate(order)}

@@ -21,13 +21,18 @@ from civitas.operators.joins import small_side
 from civitas.sources.lookup import class_names
 
 
-def ownership_rows(geo: DataFrame, centers: list[tuple[int, float, float]], keep_class_code: bool = False) -> DataFrame:
-    """(line_no, owner, tax, lat, lon, cluster_id[, class_code]) from ``geo_rows`` output."""
-    kept = geo.where(coords.is_digit_code(F.col("class_code")))
+def ownership_rows(
+    geo: DataFrame, centers: list[tuple[int, float, float]], keep_class_code: bool = False, tax_col: str = "class_code"
+) -> DataFrame:
+    """(line_no, owner, tax, lat, lon, cluster_id[, class_code]) from ``geo_rows`` output.
+
+    Rows whose ``tax_col`` is not all digits are left out.
+    """
+    kept = geo.where(coords.is_digit_code(F.col(tax_col)))
     typed = kept.select(
         "line_no",
         "owner",
-        F.col("class_code").try_cast("bigint").alias("tax"),
+        F.col(tax_col).try_cast("bigint").alias("tax"),
         "lat",
         "lon",
         "class_code",

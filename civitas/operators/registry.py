@@ -132,10 +132,10 @@ def class_top_owners(registry: DataFrame, lookup: DataFrame, city_name: str = DE
     kept = registry.where(in_city(F.col("city"), city_name) & class_in_range(F.col("class_code")))
     labeled = kept.join(small_side(names), on="class_code", how="inner")
     per_owner = labeled.groupBy("class_code", "class_name", "owner").agg(F.count(F.lit(1)).alias("n_businesses"))
-    # One row per labeled class: broadcast, so a dominant class (and its many one-business
-    # owners) is never gathered into one shuffle partition.
+    # At most one row per code of the lookup: broadcast, so a dominant class (and its many
+    # one-business owners) is never gathered into one shuffle partition.
     best = per_owner.groupBy("class_code").agg(F.max("n_businesses").alias("n_businesses"))
-    return per_owner.join(small_side(best), on=["class_code", "n_businesses"], how="left_semi").select(
+    return per_owner.join(F.broadcast(best), on=["class_code", "n_businesses"], how="left_semi").select(
         "class_code", "class_name", "owner", "n_businesses"
     )
 
@@ -149,8 +149,8 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 
 # Report lines of the owner and street jobs: every key by ascending count, then the winners.
-OWNER_REPORT_LABELS = ("nama orang : ", " jumlah_bisnis: ", "orang yang bisnisnya paling besar : ", " banyak usaha: ")
-STREET_REPORT_LABELS = ("nama jalan : ", " jumlah_stan: ", "jalan yang menjadi pusat perdagangan: ", " jumlah_stan: ")
+OWNER_REPORT_LABELS = ("owner: ", ", businesses: ", "most businesses, owner: ", ", businesses: ")
+STREET_REPORT_LABELS = ("street: ", ", businesses: ", "center of trade, street: ", ", businesses: ")
 
 
 def ranked_report_lines(marked: DataFrame, key: str, labels: tuple[str, str, str, str]) -> DataFrame:

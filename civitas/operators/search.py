@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from civitas.functions.text import md5_bucket, normalize_keyword, smoothed_idf, terms
 from civitas.operators.joins import small_side
 from civitas.operators.ranking import top_k_per_group
-from civitas.operators.tfidf import line_count
+from civitas.operators.tfidf import inverse_document_frequency, line_count, tfidf_weights
 from civitas.session import materialize
 
 # Stored keyword sets are broadcast to the token scan; larger sets are shuffled instead.
@@ -76,18 +76,21 @@ def keyword_tf(docs: DataFrame, keyword: str | None, num_features: int | None =
     return docs.select("line_no", "doc_id", _term_count(F.col("text"), kw, num_features).alias("tf"))
 
 
-def _with_scores(tf: DataFrame, n_docs: Column) -> DataFrame:
+def _with_scores(tf: DataFrame, n_docs: Column, min_doc_freq: int) -> DataFrame:
     df = tf.agg(F.count_if(F.col("tf") > 0).alias("df")).scalar()
-    idf = smoothed_idf(n_docs, df)
+    idf = F.when(df >= min_doc_freq, smoothed_idf(n_docs, df)).otherwise(0.0)
     return tf.select("line_no", "doc_id", (F.col("tf") * idf).cast("double").alias("score"))
 
 
-def keyword_scores(docs: DataFrame, keyword: str | None, num_features: int | None = None) -> DataFrame:
-    """(line_no, doc_id, score) for every document line; 0.0 where the keyword is absent."""
-    return _with_scores(keyword_tf(docs, keyword, num_features), line_count(docs))
+def keyword_scores(docs: DataFrame, keyword: str | None, num_features: int | None = None, min_doc_freq: int = 1) -> DataFrame:
+    """(line_no, doc_id, score) for every document line; 0.0 where the keyword is absent.
+
+    A keyword found in fewer than ``min_doc_freq`` lines scores 0.0 everywhere.
+    """
+    return _with_scores(keyword_tf(docs, keyword, num_features), line_count(docs), min_doc_freq)
 
 
-def keyword_matches(docs: DataFrame, keyword: str | None, num_features: int | None = None) -> DataFrame:
+def keyword_matches(docs: DataFrame, keyword: str | None, num_features: int | None = None, min_doc_freq: int = 1) -> DataFrame:
     """(line_no, doc_id, score) of lines whose score is above 0."""
     kw = normalize_keyword(keyword)
     if kw is None:
@@ -98,7 +101,7 @@ def keyword_matches(docs: DataFrame, keyword: str | None, num_features: int | No
     else:
         tf = _hashed_hits(docs, kw, num_features)
     # df and the scores both need the matching lines: count them once, keep them.
-    scored = _with_scores(materialize(tf), line_count(docs))
+    scored = _with_scores(materialize(tf), line_count(docs), min_doc_freq)
     return scored.where(F.col("score") > 0)
 
 
@@ -145,8 +148,8 @@ def _batch_hits(docs: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def _batch_scored(docs: DataFrame, search_terms: DataFrame) -> DataFrame:
-    keywords = _keyword_set(search_terms)
-    hits = _batch_hits(docs, keywords)
+    # The hits give both the document frequencies and the scores: computed once, kept.
+    hits = materialize(_batch_hits(docs, _keyword_set(search_terms)))
     dfs = hits.groupBy("term_id").agg(F.count(F.lit(1)).alias("df"))
     idf = smoothed_idf(line_count(docs), F.col("df"))
     return hits.join(_maybe_broadcast(dfs.select("term_id", idf.alias("idf"))), on="term_id").select(
@@ -183,3 +186,24 @@ def keyword_batch_top_k(docs: DataFrame, search_terms: DataFrame, k: int = 4) ->
     pool = best_positive.unionByName(fillers).groupBy("term_id", "line_no", "doc_id").agg(F.max("score").alias("score"))
     ranked = top_k_per_group(pool, ["term_id"], rank_order(), k)
     return ranked.select("term_id", F.col("rank").cast("int"), "line_no", "doc_id", "score")
+
+
+def multi_word_search(docs: DataFrame, search_terms: DataFrame, k: int = 4, min_doc_freq: int = 1) -> DataFrame:
+    """(term_id, rank, line_no, doc_id, score): the k lines closest to each stored search.
+
+    Lines and searches are vectors of TF-IDF weights over their non-empty terms, and the score
+    is the cosine between them, so neither length nor word order matters.
+    """
+    weights = materialize(tfidf_weights(docs, min_doc_freq).where("term != '' AND tfidf != 0"))
+    idf = inverse_document_frequency(docs, min_doc_freq).select("term", "idf")
+    words = _keyword_set(search_terms).select("term_id", F.explode(F.split("term", " ")).alias("term")).where("term != ''")
+    wanted = words.groupBy("term_id", "term").agg(F.count(F.lit(1)).alias("tf")).join(idf, "term")
+    wanted = materialize(wanted.select("term_id", "term", (F.col("tf") * F.col("idf")).alias("weight")).where("weight != 0"))
+    search_length = wanted.groupBy("term_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("search_length"))
+    met = weights.join(_maybe_broadcast(wanted), "term").groupBy("term_id", "line_no").agg(F.sum(F.col("tfidf") * F.col("weight")).alias("both"))
+    line_length = weights.groupBy("line_no").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("line_length"))
+    cosine = F.round(F.col("both") / (F.col("line_length") * F.col("search_length")), 6)
+    scored = met.join(line_length, "line_no").join(_maybe_broadcast(search_length), "term_id").select("term_id", "line_no", cosine.alias("score"))
+    named = scored.where("score > 0").join(docs.select("line_no", "doc_id"), "line_no")
+    ranked = top_k_per_group(named, ["term_id"], rank_order(), k)
+    return ranked.select("term_id", F.col("rank").cast("int"), "line_no", "doc_id", "score")

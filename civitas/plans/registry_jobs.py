@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.operators import approx, ranking
+from civitas.functions import fields as fld
+from civitas.operators import activity, approx, parties, ranking
 from civitas.operators import registry as reg
-from civitas.session import materialize, work_path
-from civitas.sources.lookup import scan_class_lookup
+from civitas.operators.joins import small_side
+from civitas.session import materialize, result_path
+from civitas.sources.lookup import first_class_names, scan_class_lookup
 from civitas.sources.registry import scan_registry, scan_registry_quoted
 from civitas.sources.reports import write_text_report
 from civitas.sources.tables import read_table
@@ -59,9 +61,9 @@ def class_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, label and write one report line per class; returns the written report."""
     labeled = reg.class_counts_labeled(_in_city(spark, data_dir), _lookup(spark, data_dir))
-    path = work_path(spark, "reports", "class_report")
-    write_text_report(reg.class_report_lines(labeled).coalesce(1), path)
-    return spark.read.text(path)
+    path = result_path(spark, data_dir, "reports", "class_report")
+    write_text_report(reg.class_report_lines(labeled), path)
+    return materialize(spark.read.text(path))
 
 
 def class_top_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +98,11 @@ def top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.top_streets(_in_city(spark, data_dir))
 
 
-def _ranked_report(spark: SparkSession, counts: DataFrame, key: str, labels, name: str) -> DataFrame:
+def _ranked_report(spark: SparkSession, data_dir: str, counts: DataFrame, key: str, labels, name: str) -> DataFrame:
     marked = ranking.mark_ties_for_max(counts, "n_businesses").cache()
     try:
         lines = reg.ranked_report_lines(marked, key, labels)
-        path = work_path(spark, "reports", name)
+        path = result_path(spark, data_dir, "reports", name)
         write_text_report(lines, path, order_by=["section", "sort_n", "sort_key"])
         return materialize(marked.select(key, "n_businesses", "is_top"))
     finally:
@@ -110,13 +112,13 @@ def _ranked_report(spark: SparkSession, counts: DataFrame, key: str, labels, nam
 def top_owner_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner by ascending count, owners tied for the most marked, report written."""
     counts = reg.owner_counts(_in_city(spark, data_dir))
-    return _ranked_report(spark, counts, "owner", reg.OWNER_REPORT_LABELS, "top_owner_report")
+    return _ranked_report(spark, data_dir, counts, "owner", reg.OWNER_REPORT_LABELS, "top_owner_report")
 
 
 def top_street_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street by ascending count, the centers of trade marked, report written."""
     counts = reg.street_counts(_in_city(spark, data_dir))
-    return _ranked_report(spark, counts, "street", reg.STREET_REPORT_LABELS, "top_street_report")
+    return _ranked_report(spark, data_dir, counts, "street", reg.STREET_REPORT_LABELS, "top_street_report")
 
 
 def registry_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +135,24 @@ def approx_street_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_portfolio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.portfolio_quantiles(reg.owner_counts(_in_city(spark, data_dir)))
+
+
+def owner_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-city businesses per owner and per party of owners that share account numbers."""
+    registry = scan_registry_quoted(_lines(spark, data_dir).where(F.col("line").contains(reg.DEFAULT_CITY)), {"account": fld.ACCOUNT})
+    return parties.owner_parties(registry.where(reg.in_city(F.col("city"))))
+
+
+def class_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-city businesses opened, closed and still open per class and year; copies count once."""
+    lines = _lines(spark, data_dir).where(F.col("line").contains(reg.DEFAULT_CITY))
+    # Copies have the same hash and the same fields, so no whole line is shuffled to find them.
+    hashed = lines.select(F.xxhash64("line").alias("line_no"), "line")
+    fields = scan_registry_quoted(hashed, {"start": fld.LOCATION_START, "end": fld.LOCATION_END})
+    kept = fields.where(reg.in_city(F.col("city")) & reg.class_in_range(F.col("class_code")))
+    businesses = kept.select("line_no", "class_code", "start", "end").distinct()
+    names = first_class_names(read_table(spark, data_dir, "class_lookup_lines"))
+    dated = businesses.join(small_side(names), "class_code").select(
+        "class_code", "class_name", activity.written_date(F.col("start")).alias("opened_on"), activity.written_date(F.col("end")).alias("closed_on")
+    )
+    return activity.activity_by_year(dated.where("opened_on IS NOT NULL"))

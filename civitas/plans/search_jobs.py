@@ -18,6 +18,9 @@ HASHED_TOP_K_FEATURES = 100_000
 HASHED_MATCH_FEATURES = 100_000_000
 TOP_K = 4
 
+# Stands for a keyword that was not given; None is a keyword of its own that matches nothing.
+FIRST_STORED = "\0first stored keyword"
+
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_corpus(read_table(spark, data_dir, "corpus_lines"))
@@ -31,7 +34,7 @@ def default_keyword(spark: SparkSession, data_dir: str) -> str | None:
 
 
 def _keyword(spark: SparkSession, data_dir: str, keyword: str | None) -> str | None:
-    return keyword if keyword is not None else default_keyword(spark, data_dir)
+    return default_keyword(spark, data_dir) if keyword == FIRST_STORED else keyword
 
 
 def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,31 +65,31 @@ def top_terms_by_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.top_terms_by_doc_freq(_docs(spark, data_dir), 100)
 
 
-def keyword_scores(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
-    return search.keyword_scores(_docs(spark, data_dir), _keyword(spark, data_dir, keyword))
+def keyword_scores(spark: SparkSession, data_dir: str, keyword: str | None = FIRST_STORED, min_doc_freq: int = 1) -> DataFrame:
+    return search.keyword_scores(_docs(spark, data_dir), _keyword(spark, data_dir, keyword), min_doc_freq=min_doc_freq)
 
 
-def keyword_match_search(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
-    return search.keyword_matches(_docs(spark, data_dir), _keyword(spark, data_dir, keyword))
+def keyword_match_search(spark: SparkSession, data_dir: str, keyword: str | None = FIRST_STORED, min_doc_freq: int = 1) -> DataFrame:
+    return search.keyword_matches(_docs(spark, data_dir), _keyword(spark, data_dir, keyword), min_doc_freq=min_doc_freq)
 
 
-def keyword_match_hashed(spark: SparkSession, data_dir: str, keyword: str | None = None, num_features: int = HASHED_MATCH_FEATURES) -> DataFrame:
+def keyword_match_hashed(spark: SparkSession, data_dir: str, keyword: str | None = FIRST_STORED, num_features: int = HASHED_MATCH_FEATURES) -> DataFrame:
     return search.keyword_matches(_docs(spark, data_dir), _keyword(spark, data_dir, keyword), num_features)
 
 
-def keyword_best_doc(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
+def keyword_best_doc(spark: SparkSession, data_dir: str, keyword: str | None = FIRST_STORED) -> DataFrame:
     return search.keyword_best_doc(_docs(spark, data_dir), _keyword(spark, data_dir, keyword))
 
 
-def keyword_top_k(spark: SparkSession, data_dir: str, keyword: str | None = None, k: int = TOP_K) -> DataFrame:
+def keyword_top_k(spark: SparkSession, data_dir: str, keyword: str | None = FIRST_STORED, k: int = TOP_K) -> DataFrame:
     return search.keyword_top_k(_docs(spark, data_dir), _keyword(spark, data_dir, keyword), k)
 
 
-def keyword_top_k_hashed(spark: SparkSession, data_dir: str, keyword: str | None = None, k: int = TOP_K, num_features: int = HASHED_TOP_K_FEATURES) -> DataFrame:
+def keyword_top_k_hashed(spark: SparkSession, data_dir: str, keyword: str | None = FIRST_STORED, k: int = TOP_K, num_features: int = HASHED_TOP_K_FEATURES) -> DataFrame:
     return search.keyword_top_k(_docs(spark, data_dir), _keyword(spark, data_dir, keyword), k, num_features)
 
 
-def keyword_top4_search(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
+def keyword_top4_search(spark: SparkSession, data_dir: str, keyword: str | None = FIRST_STORED) -> DataFrame:
     """The four best lines for a keyword; the corpus without them goes to a new location."""
     lines = read_table(spark, data_dir, "corpus_lines")
     top = materialize(search.keyword_top_k(scan_corpus(lines), _keyword(spark, data_dir, keyword), TOP_K))
@@ -118,3 +121,8 @@ def corpus_remove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_terms(_docs(spark, data_dir))
+
+
+def multi_word_search(spark: SparkSession, data_dir: str, k: int = TOP_K, min_doc_freq: int = 1) -> DataFrame:
+    """The documents closest to each stored search of one or several words."""
+    return search.multi_word_search(_docs(spark, data_dir), read_table(spark, data_dir, "search_terms"), k, min_doc_freq)

@@ -9,6 +9,7 @@ development and tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,3 +83,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the work folder that no earlier run has used."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
+def result_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The path of a result that each run over ``data_dir`` replaces, and no other folder's run."""
+    return work_path(spark, *parts[:-1], f"{parts[-1]}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")

@@ -51,15 +51,15 @@ def save_centers(
     k = len(centers)
     rows = [(int(model_id), k, int(c), float(la), float(lo), when) for c, la, lo in centers]
     df = spark.createDataFrame(rows, CENTER_MODEL_SCHEMA)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model_id")
-        .parquet(path)
-    )
+    copy_models(df, path)
     return df
 
 
+def copy_models(models: DataFrame, path: str) -> None:
+    """Write models into the models table at ``path``, replacing only those of the same ids."""
+    models.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(path)
+
+
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """All saved models of a models table written by ``save_centers``."""
     return spark.read.parquet(path).select(*[f.name for f in CENTER_MODEL_SCHEMA.fields])

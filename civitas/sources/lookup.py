@@ -29,3 +29,10 @@ def class_names(lookup: DataFrame) -> DataFrame:
     lookup was split into tasks.
     """
     return lookup.groupBy("class_code").agg(F.min("class_name").alias("class_name"))
+
+
+def first_class_names(lines: DataFrame) -> DataFrame:
+    """One (class_code, class_name) per code of the lookup lines, from the code's first line."""
+    parts = fld.pieces("line", r"[.]")
+    named = lines.select("line_no", fld.piece(parts, 0).alias("class_code"), fld.piece(parts, 1).alias("class_name"))
+    return named.groupBy("class_code").agg(F.min_by("class_name", "line_no").alias("class_name"))

@@ -21,8 +21,9 @@ OWNERSHIP_SCHEMA = T.StructType(
     ]
 )
 
-# NULL never occurs in an export; this marker keeps an empty owner distinct from NULL.
-_NULL_MARKER = "\\N"
+# NULL never occurs in an export.  The marker keeps an empty owner distinct from NULL; a line
+# break cannot be an owner, as owners come from single lines.
+_NULL_MARKER = "\n"
 
 _DIALECT = {
     "header": "false",

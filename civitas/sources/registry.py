@@ -28,13 +28,13 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-# One field of a quote-aware line: a quoted field closed by a quote that is followed by a
-# comma or the line end, an unclosed quoted field that runs to the line end, or plain text
-# up to the next comma.  A field starts at the line start or right after a comma.
-_QUOTED_FIELD = r'(?s)(?:(?<=,)|^)("(?:.*?)"(?=,|$)|".*$|[^,]*)(?=,|$)'
+# One field of a quote-aware line that got a comma in front, so that every field starts after
+# one: a quoted field closed by a quote before a comma or the line end, an unclosed quoted
+# field that runs to the line end, or plain text up to the next comma.
+_QUOTED_FIELD = r'(?s),("(?:.*?)"(?=,|\z)|".*\z|[^,]*)'
 
 
-def _project(lines: DataFrame, parts: Column) -> DataFrame:
+def _project(lines: DataFrame, parts: Column, fields: dict[str, int] | None = None) -> DataFrame:
     with_parts = lines.select(F.col("line_no"), parts.alias("parts"))
     return with_parts.select(
         F.col("line_no").cast("bigint").alias("line_no"),
@@ -45,17 +45,21 @@ def _project(lines: DataFrame, parts: Column) -> DataFrame:
         fld.piece(F.col("parts"), fld.LATITUDE).alias("lat_raw"),
         fld.piece(F.col("parts"), fld.LONGITUDE).alias("lon_raw"),
         F.size(F.col("parts")).cast("int").alias("n_fields"),
+        *[fld.piece(F.col("parts"), position).alias(name) for name, position in (fields or {}).items()],
     )
 
 
-def scan_registry(lines: DataFrame) -> DataFrame:
-    """Registry lines (line_no, line) to named fields, splitting on every comma."""
-    return _project(lines, fld.comma_pieces("line"))
+def scan_registry(lines: DataFrame, fields: dict[str, int] | None = None) -> DataFrame:
+    """Registry lines (line_no, line) to named fields, splitting on every comma.
+
+    ``fields`` adds columns for further fields, by name and position.
+    """
+    return _project(lines, fld.comma_pieces("line"), fields)
 
 
 def quoted_pieces(line: Column) -> Column:
     """Fields of a line under the quote-aware rules, enclosing quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(_QUOTED_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTED_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -72,6 +76,6 @@ def quoted_pieces(line: Column) -> Column:
     )
 
 
-def scan_registry_quoted(lines: DataFrame) -> DataFrame:
+def scan_registry_quoted(lines: DataFrame, fields: dict[str, int] | None = None) -> DataFrame:
     """Registry lines to named fields, keeping quoted fields that contain commas together."""
-    return _project(lines, quoted_pieces(F.col("line")))
+    return _project(lines, quoted_pieces(F.col("line")), fields)

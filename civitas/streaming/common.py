@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,19 @@ LINES_SCHEMA = "line_no bigint, line string"
 REMOVALS_SCHEMA = "request_id bigint, doc_id string, requested_at timestamp"
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Arriving Parquet files of ``source_dir`` as a stream, ``files_per_batch`` at a time."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+# After so many batches of updates, the whole table is written anew for readers to start from.
+COMPACT_EVERY = 20
+
+
+def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Arriving Parquet files of ``source_dir`` as a stream.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def batch_path(output: str, batch_id: int) -> str:
@@ -47,3 +58,36 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
     """The value columns of each key as of the latest batch that updated it."""
     latest = [F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values]
     return batches.groupBy(*keys).agg(*latest)
+
+
+def _batch_ids(df: DataFrame) -> list[int]:
+    """Ids of the batch folders that hold rows of ``df``."""
+    return sorted({int(m[1]) for f in df.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))})
+
+
+def read_updates(spark: SparkSession, output: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The current row of every key of a table published by ``write_updates``.
+
+    Reads the newest whole copy and the updates since, so the cost does not grow with the
+    number of batches.  ``before`` leaves out that batch and later ones.
+    """
+    whole = read_batches(spark, os.path.join(output, "whole"), schema)
+    updates = read_batches(spark, os.path.join(output, "updates"), schema)
+    copies = [i for i in _batch_ids(whole) if before is None or i < before]
+    since = copies[-1] if copies else -1
+    current = whole.where(F.col("batch_id") == since).union(updates.where(F.col("batch_id") > since))
+    if before is not None:
+        current = current.where(F.col("batch_id") < before)
+    return latest_per_key(current, keys, [c for c in current.columns if c not in (*keys, "batch_id")])
+
+
+def write_updates(batch: DataFrame, output: str, batch_id: int, keys: list[str], compact_every: int = COMPACT_EVERY) -> None:
+    """Publish the rows of a keyed table that a micro-batch changed.
+
+    Every ``compact_every``-th batch also writes the whole table as it then is.
+    """
+    write_batch(batch, os.path.join(output, "updates"), batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+        whole = read_updates(batch.sparkSession, output, schema, keys)
+        write_batch(whole.select(*batch.columns), os.path.join(output, "whole"), batch_id)

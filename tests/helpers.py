@@ -21,3 +21,33 @@ def lookup_df(spark, rows):
 
 def corpus_df(spark, lines):
     return spark.createDataFrame([(i + 1, line) for i, line in enumerate(lines)], "line_no bigint, line string")
+
+
+def quoted_fields(line):
+    """The fields of a registry line where quotes protect commas, read character by character."""
+    fields, at = [], 0
+    while True:
+        if line[at : at + 1] == '"':
+            end = at + 1
+            while end < len(line) and not (line[end] == '"' and line[end + 1 : end + 2] in ("", ",")):
+                end += 1
+            fields.append(line[at + 1 : end].replace('""', '"'))
+            at = end + 1
+        else:
+            end = line.find(",", at)
+            end = len(line) if end < 0 else end
+            fields.append(line[at:end])
+            at = end
+        if at >= len(line):
+            return fields
+        at += 1
+        if at == len(line):
+            return [*fields, ""]
+
+
+def table_rows(data_root, folder, table, columns):
+    """Rows of a stored table as tuples, read without Spark."""
+    import pyarrow.parquet as pq
+
+    read = pq.read_table(f"{data_root}/{folder}/{table}.parquet", columns=columns).to_pydict()
+    return list(zip(*read.values(), strict=True))

@@ -11,7 +11,7 @@ import duckdb
 from civitas.plans import geo_jobs, ownership_jobs, registry_jobs, search_jobs
 from civitas.plans.sql import oracle_queries
 
-TABLES = ["registry_lines", "class_lookup_lines", "corpus_lines", "search_terms", "doc_removals", "center_models"]
+TABLES = ["registry_lines", "class_lookup_lines", "corpus_lines", "search_terms", "doc_removals", "tax_filings", "center_models"]
 PLAN_MODULES = [registry_jobs, geo_jobs, ownership_jobs, search_jobs]
 
 

@@ -7,8 +7,8 @@ import tempfile
 import pytest
 
 from civitas.operators import corpus
-from civitas.streaming import corpus_stream
-from helpers import corpus_df
+from civitas.streaming import common, corpus_stream, registry_stream
+from helpers import corpus_df, lines_df, registry_line
 
 # Made-up corpus lines: a repeated id, ids that differ only by a leading zero, a line
 # without a tab.
@@ -29,13 +29,37 @@ def test_removals_out_of_order_across_restarts(spark, buckets):
     ]
     for half in halves:
         spark.createDataFrame(half, schema).write.mode("append").parquet(incoming)
-        query = corpus_stream.start_doc_removals(spark, lines, incoming, checkpoint, output, buckets=buckets)
+        query = corpus_stream.start_doc_removals(spark, lines, incoming, checkpoint, output, buckets=buckets, files_per_batch=1)
         query.awaitTermination()
-    got = sorted(tuple(r) for r in corpus_stream.current_corpus(spark, lines, output).collect())
+    got = sorted(tuple(r) for r in corpus_stream.current_corpus(spark, output).collect())
     requests = spark.createDataFrame(halves[0] + halves[1], schema)
     want = sorted(tuple(r) for r in corpus.remove_documents(lines, requests).collect())
     assert got == want == [(3, "07\tc\tthree"), (4, "8\td\tfour")]
-    # Removed lines are gone from the stored files, not only hidden when read.
-    stored = {r.line_no for r in spark.read.parquet(os.path.join(output, "corpus")).collect()}
-    if buckets == 1:
-        assert stored == {3, 4}
+
+
+def test_a_removal_batch_reads_and_rewrites_its_buckets_only(spark):
+    root = tempfile.mkdtemp(prefix="civitas-stream-test-")
+    incoming, output = os.path.join(root, "incoming"), os.path.join(root, "output")
+    lines = corpus_df(spark, [f"{i}\tx\ttext {i}" for i in range(200)])
+    spark.createDataFrame([(1, "17", dt.datetime(2024, 1, 1))], "request_id bigint, doc_id string, requested_at timestamp").write.parquet(incoming)
+    corpus_stream.start_doc_removals(spark, lines, incoming, os.path.join(root, "checkpoint"), output, buckets=8).awaitTermination()
+    versions = {v: os.listdir(os.path.join(output, "corpus", f"version={v}")) for v in (0, 1)}
+    assert sum(name.startswith("bucket=") for name in versions[0]) == 8 and sum(name.startswith("bucket=") for name in versions[1]) == 1
+    # A version that was begun but never named in the index does not count.
+    lines.limit(1).selectExpr("line_no", "line", "'0' AS doc_id", "0 AS bucket").write.partitionBy("bucket").parquet(os.path.join(output, "corpus", "version=2"))
+    assert corpus_stream.current_corpus(spark, output).count() == 199
+
+
+def test_counts_stay_right_across_compactions_and_batch_sizes(spark, monkeypatch):
+    monkeypatch.setattr(common.write_updates, "__defaults__", (3,))
+    root = tempfile.mkdtemp(prefix="civitas-stream-test-")
+    incoming = os.path.join(root, "incoming")
+    lines = lines_df(spark, [registry_line(owner=f"Owner {i % 7}") for i in range(70)])
+    lines.repartition(8).write.parquet(incoming)
+    for name, files in (("one", 1), ("all", None)):
+        output, checkpoint = os.path.join(root, name), os.path.join(root, name + "-checkpoint")
+        query = registry_stream.start_owner_counts(spark, incoming, checkpoint, output, files_per_batch=files)
+        query.awaitTermination()
+        assert {tuple(r) for r in registry_stream.current_owner_counts(spark, output).collect()} == {(f"Owner {i}", 10) for i in range(7)}
+        assert len(os.listdir(os.path.join(output, "updates"))) >= (8 if files else 1)
+    assert {"batch_id=2", "batch_id=5"} <= set(os.listdir(os.path.join(root, "one", "whole")))

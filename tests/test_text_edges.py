@@ -3,6 +3,7 @@
 import math
 
 from civitas.operators import search, tfidf
+from civitas.plans import search_jobs
 from civitas.sources.corpus import scan_corpus
 from helpers import corpus_df
 
@@ -130,3 +131,16 @@ def test_tfidf_weights_same_with_and_without_split_terms(spark):
         got = {(r.line_no, r.term): r.tfidf for r in tfidf.tfidf_weights(docs, rows_per_split=rows_per_split).collect()}
         assert got.keys() == want.keys()
         assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-15) for k in want)
+
+
+def test_null_keyword_of_the_stored_jobs_matches_nothing(spark, sf001):
+    assert search_jobs.keyword_match_search(spark, sf001, None).count() == 0
+    scores = search_jobs.keyword_scores(spark, sf001, None)
+    assert scores.count() > 0 and scores.where("score != 0").count() == 0
+    assert search_jobs.keyword_scores(spark, sf001).where("score > 0").count() > 0
+
+
+def test_keyword_below_the_least_document_frequency_scores_zero(spark):
+    docs = scan_corpus(corpus_df(spark, CORPUS))
+    assert search.keyword_matches(docs, "science", min_doc_freq=2).count() == 2
+    assert search.keyword_matches(docs, "science", min_doc_freq=3).count() == 0
