@@ -11,11 +11,13 @@
 2. **Collapse.** Texts with the same shingle set are one node from here on, however many
    copies there are.
 3. **Band.** Nodes that agree on all coordinates of a band share a bucket.  Each is paired
-   with the smallest member of its bucket only, never all with all.
+   with the head of its bucket only, never all with all.  The head is the member that shares
+   most buckets with others: in a group of edited copies that is the original.
 4. **Verify.** Paired texts are compared on their full shingle sets.
-5. **Connect.** Links are contracted to components.  Where a bucket still holds several
-   components, the members outside its main one are compared with the rest, so no link that
-   banding finds is lost; members of one component are never compared again.
+5. **Connect.** Links are contracted to components.  Where a bucket still holds several of
+   them, the members outside its main one are compared with the rest in blocks of bounded size,
+   so no link that banding finds is lost.  A block counts shared shingles through an index and
+   returns links only, never pairs that fail.
 
 With 32 bands of 5 rows, a pair at similarity 0.8 shares no bucket with a chance of 3 in a
 million, and less above it.
@@ -32,15 +34,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.llm.batches import mix, sliced, word_hashes
+from civitas.operators.components import connected_components
 from civitas.session import fresh_work_path, materialize
 
 BANDS, ROWS = 32, 5
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-# A round of bucket heads goes on while comparing the rest pair by pair would take more rows
-# than this for each bucket member.
-PAIRS_PER_MEMBER = 8
+# Shingles in a block of texts that one task compares with another block.
+BLOCK_SHINGLES = 2_000_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64((1 << 48) - 1)
@@ -84,17 +86,23 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def shingle_hashes(texts: pd.Series, size: int) -> list[np.ndarray]:
+    """The hashed distinct shingles of each text, in order; as many as ``shingle_set`` has."""
+    hashes, counts = word_hashes([(t or "").encode("utf-8", "replace").lower() for t in texts])
+    sets = []
+    for end, n in zip(np.cumsum(counts), counts, strict=True):
+        words = hashes[end - n : end]
+        last = max(min(n, 1), n - size + 1)
+        grams = words[:last].copy()
+        for j in range(1, min(size, n)):
+            grams = mix(grams) + words[j : j + last]
+        sets.append(np.unique(grams))
+    return sets
+
+
 def _sketch_rows(size: int, bands: int, rows: int):
     def work(frame: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = word_hashes([(t or "").encode("utf-8", "replace").lower() for t in frame["text"]])
-        sets, ends = [], np.cumsum(counts)
-        for end, n in zip(ends, counts, strict=True):
-            words = hashes[end - n : end]
-            last = max(min(n, 1), n - size + 1)
-            grams = words[:last].copy()
-            for j in range(1, min(size, n)):
-                grams = mix(grams) + words[j : j + last]
-            sets.append(np.unique(grams))
+        sets = shingle_hashes(frame["text"], size)
         sizes = np.array([len(s) for s in sets])
         filled = np.flatnonzero(sizes)
         keys: list[np.ndarray | None] = [None] * len(sets)
@@ -109,59 +117,84 @@ def _sketch_rows(size: int, bands: int, rows: int):
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """The ``(a, b)`` pairs whose full shingle sets are at least ``min_percent`` % similar."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    path = fresh_work_path(pairs.sparkSession, "near_dedup", "compared")
-    texts.join(needed, "id", "left_semi").write.parquet(path)
-    kept = pairs.sparkSession.read.parquet(path)
+    """The ``(a, b)`` pairs of nodes whose full shingle sets are at least ``min_percent`` % similar."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, head_set = None, set()
         for frame in frames:
             same = []
             for head, text in zip(frame["text_b"], frame["text_a"], strict=True):
-                if head != last:  # pairs with the same bucket head follow each other
+                if head != last:  # pairs with the same head follow each other
                     last, head_set = head, shingle_set(head, size)
                 own_set = shingle_set(text, size)
                 both = len(head_set & own_set)
                 same.append(100 * both >= min_percent * (len(head_set) + len(own_set) - both))
-            yield frame.loc[same, ["a", "b"]]
-
-    return (
-        pairs.join(kept.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(kept.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInPandas(compare, "a bigint, b bigint")
+            yield frame.loc[same, ["rank_a", "id_a", "rank_b", "id_b"]]
+
+    flat = pairs.distinct().select(F.col("a.rank").alias("rank_a"), F.col("a.id").alias("id_a"), F.col("b.rank").alias("rank_b"), F.col("b.id").alias("id_b"))
+    with_texts = flat.join(texts.toDF("id_a", "text_a"), "id_a").join(texts.toDF("id_b", "text_b"), "id_b")
+    same = with_texts.mapInPandas(compare, "rank_a bigint, id_a bigint, rank_b bigint, id_b bigint")
+    return materialize(same.selectExpr("struct(rank_a AS rank, id_a AS id) AS a", "struct(rank_b AS rank, id_b AS id) AS b"))
+
+
+def links_in_block(frame: pd.DataFrame, size: int, min_percent: int) -> pd.DataFrame:
+    """Links from the asking rows of a block to the others, one for each component they reach."""
+    sets = shingle_hashes(frame["text"], size)
+    sizes, asks = np.array([len(s) for s in sets]), frame["asks"].to_numpy(dtype=bool)
+    others, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
+    found: list[tuple[int, int]] = []
+    if len(others):
+        values, owner = np.concatenate([sets[i] for i in others]), np.repeat(others, sizes[others])
+        order = np.argsort(values, kind="stable")
+        values, owner, roots = values[order], owner[order], frame["root"].to_numpy()
+        for i in asking:
+            first, end = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], side="right")
+            many = end - first
+            places = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+            both = np.bincount(owner[places], minlength=len(sets))
+            near = np.flatnonzero((both > 0) & (100 * both >= min_percent * (sizes + sizes[i] - both)) & (roots != roots[i]))
+            found.extend((i, near[j]) for j in np.unique(roots[near], return_index=True)[1])
+    a, b = (frame[["rank", "id"]].iloc[[pair[k] for pair in found]].reset_index(drop=True) for k in (0, 1))
+    return pd.DataFrame({"rank_a": a["rank"], "id_a": a["id"], "rank_b": b["rank"], "id_b": b["id"]})
+
+
+def _links_left(members: DataFrame, roots: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """``(a, b)`` links between members of a bucket that are still in different components."""
+    bucket = Window.partitionBy("key")
+    labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sized = labelled.withColumn("same", F.count(F.lit(1)).over(Window.partitionBy("key", "root")))
+    sized = sized.select("*", F.max(F.struct("same", "root")).over(bucket).alias("main"), F.count(F.lit(1)).over(bucket).alias("members"))
+    mixed = sized.where("main.same < members").select("node", "n", F.col("root.id").alias("root"), F.col("main.root.id").alias("cluster"))
+    # Buckets with the same main component are one cluster; who is outside it anywhere asks.
+    rows = materialize(mixed.groupBy("cluster", "node", "n", "root").agg(F.lit(True).alias("met")).drop("met"))
+    asks = F.col("root") != F.col("cluster")
+
+    def parts(n):
+        return F.ceil(F.coalesce(F.sum(n), F.lit(0)) / BLOCK_SHINGLES).cast("int")
+
+    blocks = rows.groupBy("cluster").agg(parts(F.col("n")).alias("all_parts"), parts(F.when(asks, F.col("n"))).alias("ask_parts"))
+    rows = rows.join(blocks.where("ask_parts > 0"), "cluster")
+    own = F.xxhash64("node.id")
+    stay = F.struct(F.lit(False).alias("asks"), F.pmod(own, F.col("all_parts")).cast("int").alias("block"), F.col("ask_parts").alias("copies"))
+    ask = F.struct(F.lit(True).alias("asks"), F.pmod(own, F.col("ask_parts")).cast("int").alias("block"), F.col("all_parts").alias("copies"))
+    sent = rows.select("cluster", "node", "root", F.inline(F.when(asks, F.array(stay, ask)).otherwise(F.array(stay))))
+    sent = sent.select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("other"))
+    sent = sent.select("cluster", "node.rank", "node.id", "root", "asks", F.when(F.col("asks"), F.col("other")).otherwise(F.col("block")).alias("x"), F.when(F.col("asks"), F.col("block")).otherwise(F.col("other")).alias("y"))
+    found = sent.join(texts, "id").groupBy("cluster", "x", "y").applyInPandas(
+        lambda frame: links_in_block(frame, size, min_percent), "rank_a bigint, id_a bigint, rank_b bigint, id_b bigint"
     )
+    return found.selectExpr("struct(rank_a AS rank, id_a AS id) AS a", "struct(rank_b AS rank, id_b AS id) AS b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of the ``(a, b)`` links, ``root`` the smallest node reachable.
-
-    Each round maps every node to a neighbour and redraws the links between the images until
-    none is left.  The first round takes the smallest neighbour, which settles stars at once;
-    later ones take a random order, which shrinks long chains by a constant factor.
-    """
-    nodes = materialize(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")))
-    turn = 0
-    while not links.isEmpty():
-        both = links.union(links.select(F.col("b"), F.col("a")))
-        rank = F.col("b") if turn == 0 else F.xxhash64(F.col("b"), F.lit(turn))
-        own = F.col("a") if turn == 0 else F.xxhash64(F.col("a"), F.lit(turn))
-        step = materialize(
-            both.groupBy("a")
-            .agg(F.min(F.struct(rank.alias("rank"), F.col("b").alias("to"))).alias("best"))
-            .select(F.col("a").alias("node"), F.least(F.col("best"), F.struct(own.alias("rank"), F.col("a").alias("to")))["to"].alias("to"))
-        )
-        for end in ("a", "b"):
-            links = links.join(step.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
-        links = materialize(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        moved = nodes.join(step.withColumnRenamed("node", "root"), "root", "left")
-        nodes = materialize(moved.select("node", F.coalesce("to", "root").alias("root")))
-        turn += 1
-    if turn < 2:
-        return nodes
-    least = nodes.groupBy("root").agg(F.min("node").alias("least"))
-    return nodes.join(least, "root").select("node", F.col("least").alias("root"))
+def _linked_nodes(members: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """``(node, root)`` of all nodes that are linked, from the ``(key, node, n)`` bucket members."""
+    head = F.min(F.struct("node", "n")).over(Window.partitionBy("key")).alias("head")
+    headed = members.select("key", "node", "n", head).where("node != head.node")
+    near_size = f"100 * least(n, head.n) >= {min_percent} * greatest(n, head.n)"
+    links = verified(headed.where(near_size).selectExpr("node AS a", "head.node AS b"), texts, size, min_percent)
+    roots = connected_components(links)
+    more = verified(_links_left(headed.drop("head"), roots, texts, size, min_percent), texts, size, min_percent)
+    return roots if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicate_groups(
@@ -182,58 +215,31 @@ def near_duplicate_groups(
     gives no rows.  Ids are whole numbers.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    path = fresh_work_path(spark, "near_dedup", "sketches")
-    texts.mapInPandas(sliced(_sketch_rows(shingle_words, bands, rows)), "id bigint, n bigint, digest binary, keys array<bigint>").write.parquet(path)
-    sketches = spark.read.parquet(path)
 
-    nodes = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
-    bucket = Window.partitionBy("key")
-    path = fresh_work_path(spark, "near_dedup", "buckets")
-    (
-        nodes.select("id", "n", F.explode("keys").alias("key"))
-        .select("*", F.min(F.struct("id", "n")).over(bucket).alias("head"), F.count(F.lit(1)).over(bucket).alias("members"))
-        .where("members > 1")
-        .select("key", "id", "n", "head")
-        .write.parquet(path)
-    )
-    members = spark.read.parquet(path)
-    near_size = "100 * least({0}, {1}) >= " + str(min_percent) + " * greatest({0}, {1})"
-    pairs = members.where("id != head.id").where(near_size.format("n", "head.n")).select(F.col("id").alias("a"), F.col("head.id").alias("b"))
-    links = materialize(verified(pairs.distinct(), texts, shingle_words, min_percent))
-    roots = connected_components(links)
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        path = fresh_work_path(spark, "near_dedup", name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
 
-    members, turn = members.where("id != head.id").select("key", "id", "n"), 0
-    while True:
-        # What is left of a bucket, with the component of each member and the bucket's largest one.
-        labelled = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-        sized = labelled.withColumn("same", F.count(F.lit(1)).over(Window.partitionBy("key", "root")))
-        sized = sized.withColumn("main", F.max(F.struct("same", "root")).over(bucket)).withColumn("members", F.count(F.lit(1)).over(bucket))
-        members = materialize(sized.where("main.same < members").select("key", "id", "n", "root", F.col("main.root").alias("main"), "members"))
-        total, open_pairs = members.agg(F.count(F.lit(1)), F.sum(F.when(F.col("root") != F.col("main"), F.col("members")))).first()
-        if not total:
-            break
-        if open_pairs > max(PAIRS_PER_MEMBER * total, 10_000):
-            head = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "n", "root")).over(bucket)
-            headed = materialize(members.withColumn("head", head))
-            pairs = headed.where("root != head.root").where(near_size.format("n", "head.n"))
-            pairs, members = pairs.select(F.col("id").alias("a"), F.col("head.id").alias("b")), headed.where("id != head.id").select("key", "id", "n")
-        else:
-            few = members.where("root != main").select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-            met = few.join(members, "key").where("root_a != root AND (root = main OR id < a)").where(near_size.format("n", "n_a"))
-            pairs, members = met.select("a", F.col("id").alias("b")), None
-        more = materialize(verified(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), texts, shingle_words, min_percent))
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = connected_components(links)
-        if members is None:
-            break
-        turn += 1
-
-    of_set = nodes.select("digest", F.col("id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    return sketches.drop("keys").join(of_set, "digest", "left").select(
-        F.col("id").alias(id_col),
-        F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("id")).alias("component_id"),
-        (F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("id")) == F.col("id")).alias("kept"),
+    texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    sketched = texts.mapInPandas(sliced(_sketch_rows(shingle_words, bands, rows)), "id bigint, n bigint, digest binary, keys array<bigint>")
+    sketches = saved(sketched, "sketches")
+    nodes = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+    met = nodes.select("id", "n", F.explode("keys").alias("key")).withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    met = saved(met.where("members > 1"), "buckets")
+
+    # Nodes are ordered by how many others they meet, most first, then by id.
+    ranks = materialize(met.groupBy("id").agg((-F.sum("members")).alias("rank")))
+    members = met.join(ranks, "id").select("key", F.struct("rank", "id").alias("node"), "n")
+    compared = saved(texts.join(ranks, "id", "left_semi").dropDuplicates(["id"]), "compared")
+    roots = _linked_nodes(members, compared, shingle_words, min_percent)
+
+    least = roots.groupBy("root").agg(F.min("node.id").alias("component_id"))
+    roots = roots.join(least, "root").select(F.col("node.id").alias("id"), "component_id")
+    of_set = nodes.select("digest", "id").join(roots, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
+    component = F.coalesce("component_id", "id")
+    return (
+        sketches.select("id", "n", "digest")
+        .join(of_set, "digest", "left")
+        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
     )
