@@ -90,7 +90,7 @@ NOTICES = {
 
 def words(text: Column) -> Column:
     """Lower-case words; anything but letters and digits separates."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def word_pairs(tokens: Column) -> Column:
@@ -100,9 +100,13 @@ def word_pairs(tokens: Column) -> Column:
 
 
 def paragraphs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One ``(id, tokens)`` row for each line with a word."""
-    lines = documents.select(F.col(id_col).alias("id"), F.explode(F.split(text_col, "\n")).alias("line"))
-    return lines.select("id", words(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
+    """One ``(id, tokens)`` row for each line.
+
+    The lines are split into words before they become rows: a filter on what is computed from
+    ``tokens`` would otherwise be moved down to the text and split it anew for every use.
+    """
+    lines = F.filter(F.split(text_col, "\n"), lambda line: line != "")
+    return documents.select(F.col(id_col).alias("id"), F.explode(F.transform(lines, words)).alias("tokens"))
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
@@ -178,9 +182,8 @@ def document_licences(documents: DataFrame, model: LicenceModel, id_col: str = "
     rows.
     """
     scored = model.classifier.transform(with_terms(paragraphs(documents, id_col, text_col)))
-    chance = calibrated(F.lit(1.0) - vector_to_array("probability")[0], *model.steps)
-    likely = scored.select("id", "pairs", F.col("prediction").cast("int").alias("label"), chance.alias("chance"))
-    likely = likely.where((F.col("label") > 0) & (F.col("chance") >= MIN_CHANCE))
+    likely = scored.where("prediction > 0").select("id", "pairs", F.col("prediction").cast("int").alias("label"), vector_to_array("probability")[0].alias("ordinary"))
+    likely = likely.withColumn("chance", calibrated(F.lit(1.0) - F.col("ordinary"), *model.steps)).where(F.col("chance") >= MIN_CHANCE)
     templates = model.notices.select("label", F.col("pairs").alias("template"))
     templates = templates.groupBy("label").agg(F.collect_list("template").alias("templates"))
     likely = likely.join(F.broadcast(templates), "label")  # one row per family
