@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from civitas.llm.batches import sliced, word_hashes
 from civitas.operators.ranking import top_k_per_group
 
-MAX_DOCUMENTS_PER_LANGUAGE = 300
+MAX_DOCUMENTS_PER_LANGUAGE = 200
 UNDETERMINED = "und"
 
 _SLOTS = 1 << 16
@@ -72,7 +72,8 @@ class LanguageModel:
     def scores(self, words: Words) -> np.ndarray:
         if not len(words.starts):
             return np.zeros((0, len(self.languages)))
-        grams = self.pairs[words.pairs] + self.triples[words.triples]
+        grams = self.pairs[words.pairs]
+        grams += self.triples[words.triples]
         return np.add.reduceat(grams, words.starts) + self.lexicon[words.lexicon]
 
 
@@ -136,7 +137,7 @@ def fit_words(texts: list[str], languages: list[str]) -> LanguageModel:
     words = read_words([lines[i][0] for i in deal])
     truth = np.repeat(np.array([lines[i][1] for i in deal]), words.counts)
     counts = np.add.reduceat(words.counts, np.arange(0, len(deal), _LINES_PER_SEQUENCE))
-    tables = {name: np.zeros((_SLOTS, k)) for name in ("pairs", "triples", "lexicon")} | {"transitions": np.zeros((k, k))}
+    tables = {name: np.zeros((_SLOTS, k), np.float32) for name in ("pairs", "triples", "lexicon")} | {"transitions": np.zeros((k, k))}
     model = LanguageModel(names, **tables)
     if not len(truth):
         return model
@@ -154,8 +155,8 @@ def fit_words(texts: list[str], languages: list[str]) -> LanguageModel:
         miss = known - chances
         joint = reached[later - 1][:, :, None] * np.exp(model.transitions) * after[later][:, None, :]
         gradient = {
-            "pairs": _spread(words.pairs[grams], miss[word_of]),
-            "triples": _spread(words.triples[grams], miss[word_of]),
+            "pairs": _spread(words.pairs[grams], miss, word_of),
+            "triples": _spread(words.triples[grams], miss, word_of),
             "lexicon": _spread(words.lexicon, miss),
             "transitions": switches - (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0),
         }
@@ -165,8 +166,9 @@ def fit_words(texts: list[str], languages: list[str]) -> LanguageModel:
     return model
 
 
-def _spread(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(slots, values[:, j], _SLOTS) for j in range(values.shape[1])], axis=1)
+def _spread(slots: np.ndarray, values: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Sums of ``values[rows]`` per slot, one column at a time to keep memory low."""
+    return np.stack([np.bincount(slots, column[rows], _SLOTS) for column in values.T], axis=1)
 
 
 def fit_languages(
