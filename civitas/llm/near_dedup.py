@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.llm.batches import mix, sliced, word_hashes
@@ -166,21 +166,27 @@ def _links_left(members: DataFrame, roots: DataFrame, texts: DataFrame, size: in
     sized = sized.select("*", F.max(F.struct("same", "root")).over(bucket).alias("main"), F.count(F.lit(1)).over(bucket).alias("members"))
     mixed = sized.where("main.same < members").select("node", "n", F.col("root.id").alias("root"), F.col("main.root.id").alias("cluster"))
     # Buckets with the same main component are one cluster; who is outside it anywhere asks.
-    rows = materialize(mixed.groupBy("cluster", "node", "n", "root").agg(F.lit(True).alias("met")).drop("met"))
+    rows = materialize(mixed.distinct())
     asks = F.col("root") != F.col("cluster")
 
-    def parts(n):
+    def parts(n: Column) -> Column:
         return F.ceil(F.coalesce(F.sum(n), F.lit(0)) / BLOCK_SHINGLES).cast("int")
 
     blocks = rows.groupBy("cluster").agg(parts(F.col("n")).alias("all_parts"), parts(F.when(asks, F.col("n"))).alias("ask_parts"))
     rows = rows.join(blocks.where("ask_parts > 0"), "cluster")
+    # Every part of the askers meets every part of the cluster in a block (part, ask_part).
     own = F.xxhash64("node.id")
-    stay = F.struct(F.lit(False).alias("asks"), F.pmod(own, F.col("all_parts")).cast("int").alias("block"), F.col("ask_parts").alias("copies"))
-    ask = F.struct(F.lit(True).alias("asks"), F.pmod(own, F.col("ask_parts")).cast("int").alias("block"), F.col("all_parts").alias("copies"))
-    sent = rows.select("cluster", "node", "root", F.inline(F.when(asks, F.array(stay, ask)).otherwise(F.array(stay))))
-    sent = sent.select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("other"))
-    sent = sent.select("cluster", "node.rank", "node.id", "root", "asks", F.when(F.col("asks"), F.col("other")).otherwise(F.col("block")).alias("x"), F.when(F.col("asks"), F.col("block")).otherwise(F.col("other")).alias("y"))
-    found = sent.join(texts, "id").groupBy("cluster", "x", "y").applyInPandas(
+    part, ask_part = (F.pmod(own, F.col(n)).cast("int") for n in ("all_parts", "ask_parts"))
+    every_part, every_ask_part = (F.sequence(F.lit(0), F.col(n) - 1) for n in ("all_parts", "ask_parts"))
+
+    def sent(asking: Column, to_part: Column, to_ask_part: Column) -> Column:
+        return F.struct(asking.alias("asks"), to_part.alias("parts"), to_ask_part.alias("ask_parts"))
+
+    stay, ask = sent(F.lit(False), F.array(part), every_ask_part), sent(F.lit(True), every_part, F.array(ask_part))
+    placed = rows.select("cluster", "node", "root", F.inline(F.when(asks, F.array(stay, ask)).otherwise(F.array(stay))))
+    placed = placed.select("cluster", "node", "root", "asks", F.explode("parts").alias("part"), "ask_parts")
+    placed = placed.select("cluster", "node.rank", "node.id", "root", "asks", "part", F.explode("ask_parts").alias("ask_part"))
+    found = placed.join(texts, "id").groupBy("cluster", "part", "ask_part").applyInPandas(
         lambda frame: links_in_block(frame, size, min_percent), "rank_a bigint, id_a bigint, rank_b bigint, id_b bigint"
     )
     return found.selectExpr("struct(rank_a AS rank, id_a AS id) AS a", "struct(rank_b AS rank, id_b AS id) AS b")

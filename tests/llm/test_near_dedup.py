@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from civitas.llm import near_dedup
 from civitas.llm.near_dedup import near_duplicate_groups, shingle_set, sketch
 
 SCHEMA = "doc_id bigint, text string, key string, digest int"
@@ -70,3 +71,15 @@ def test_sketches_estimate_similarity():
         both = len(np.intersect1d(a, b))
         found = sketch(np.concatenate([a, b]), np.repeat([0, 1], n), 2, 640)
         assert abs((found[0] == found[1]).mean() - both / (2 * n - both)) < 0.08
+
+
+def test_small_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2_000)
+    rng = random.Random(9)
+    original = [f"w{rng.randrange(900)}" for _ in range(100)]
+    # Pairs of heavy edits are close to each other, but too far from the rest of their group.
+    rows = [(i, edited(rng, original, rng.randrange(1, 9))) for i in range(150)]
+    for i in range(25):
+        far = edited(rng, original, 14).split()
+        rows += [(1000 + 2 * i, " ".join(far)), (1001 + 2 * i, edited(rng, far, 1))]
+    assert groups(spark, rows, shingle_words=2) == all_pairs(rows, 2)
