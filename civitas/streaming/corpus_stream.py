@@ -34,7 +34,14 @@ HITS_SCHEMA = "line_no long, doc_id string, tf long"
 TOTALS_SCHEMA = "n_lines long, n_hits long"
 
 
-def start_doc_freq(spark: SparkSession, source_dir: str, checkpoint: str, output: str, run_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_doc_freq(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    output: str,
+    run_once: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Running line count and per-term document frequencies in the state store.
 
     Each line contributes one ('lines', '') row and one ('term', t) row per distinct term,
@@ -62,7 +69,15 @@ def current_idf(spark: SparkSession, output: str) -> DataFrame:
     return df.select("term", "doc_freq", smoothed_idf(n_lines, F.col("doc_freq")).alias("idf"))
 
 
-def start_keyword_matches(spark: SparkSession, source_dir: str, keyword: str | None, checkpoint: str, output: str, run_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_keyword_matches(
+    spark: SparkSession,
+    source_dir: str,
+    keyword: str | None,
+    checkpoint: str,
+    output: str,
+    run_once: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Store keyword term counts of arriving lines and the running N and df per batch."""
     docs = scan_corpus(read_stream(spark, source_dir, LINES_SCHEMA, files_per_batch))
     kw = normalize_keyword(keyword)

@@ -22,7 +22,15 @@ USABLE_SCHEMA = "line_no long, line string"
 ASSIGN_SCHEMA = "line_no long, lat double, lon double, cluster_id int, distance double"
 
 
-def start_class_counts(spark: SparkSession, source_dir: str, lookup: DataFrame, checkpoint: str, output: str, run_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_class_counts(
+    spark: SparkSession,
+    source_dir: str,
+    lookup: DataFrame,
+    checkpoint: str,
+    output: str,
+    run_once: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Labeled in-city class counts; the whole (one row per class) table is republished per batch."""
     lines = read_stream(spark, source_dir, LINES_SCHEMA, files_per_batch)
     names = small_side(class_names(lookup))
@@ -45,7 +53,14 @@ def current_class_counts(spark: SparkSession, output: str) -> DataFrame:
     return batches.where(F.col("batch_id") == last).select("class_code", "class_name", "n_businesses")
 
 
-def start_owner_counts(spark: SparkSession, source_dir: str, checkpoint: str, output: str, run_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_owner_counts(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    output: str,
+    run_once: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """In-city owner counts; each batch publishes only the owners whose count changed."""
     lines = read_stream(spark, source_dir, LINES_SCHEMA, files_per_batch)
     counts = reg.owner_counts(reg.scan_in_city(lines))
@@ -61,7 +76,14 @@ def current_owner_counts(spark: SparkSession, output: str) -> DataFrame:
     return read_updates(spark, output, OWNER_COUNTS_SCHEMA, ["owner"])
 
 
-def start_tax_ledger(spark: SparkSession, source_dir: str, checkpoint: str, output: str, run_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_tax_ledger(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    output: str,
+    run_once: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Keep the filing in force per location and year: the latest filed, then the greatest id.
 
     The state holds one row per location and year, however late an amendment comes.  Filings
@@ -86,7 +108,15 @@ def current_tax_ledger(spark: SparkSession, output: str) -> DataFrame:
     return read_updates(spark, output, LEDGER_SCHEMA, LEDGER_KEYS).select(*columns)
 
 
-def start_registry_rejects(spark: SparkSession, source_dir: str, checkpoint: str, quarantine: str, usable: str, run_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_registry_rejects(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    quarantine: str,
+    usable: str,
+    run_once: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Append rejected lines with their reason to ``quarantine``; pass usable lines to ``usable``."""
     lines = read_stream(spark, source_dir, LINES_SCHEMA, files_per_batch)
 
@@ -106,7 +136,15 @@ def current_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
     return read_batches(spark, quarantine, REJECTS_SCHEMA).select("line_no", "reason", "line")
 
 
-def start_geo_assign(spark: SparkSession, source_dir: str, centers: list[tuple[int, float, float]], checkpoint: str, output: str, run_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_geo_assign(
+    spark: SparkSession,
+    source_dir: str,
+    centers: list[tuple[int, float, float]],
+    checkpoint: str,
+    output: str,
+    run_once: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Append (line_no, lat, lon, cluster_id, distance) for each arriving usable location.
 
     The file sink records committed batches in its own log, so each line is written once
