@@ -58,19 +58,21 @@ def entries_of(word: str) -> Iterator[str]:
 
 def learn_lexicon(texts: pd.Series, toxic: pd.Series) -> dict[str, float]:
     """Entries that mark toxic texts, with the log of how much more often they occur there."""
-    seen: tuple[Counter, Counter] = (Counter(), Counter())
-    total = [1, 1]
-    for text, label in zip(texts.drop_duplicates(), toxic[~texts.duplicated()], strict=True):
-        words = set(_LETTERS.findall((text or "").lower()))
-        seen[int(label)].update({e for w in words for e in entries_of(w)})
-        total[int(label)] += 1
-    lexicon = {}
-    for entry, n in seen[1].items():
-        if n >= MIN_DOCUMENTS:
-            ratio = (n / total[1]) / ((seen[0][entry] + 0.5) / total[0])
-            if ratio >= MIN_RATIO:
-                lexicon[entry] = log(ratio)
-    return lexicon
+
+    def entries(text: str | None) -> set[str]:
+        return {e for word in set(_LETTERS.findall((text or "").lower())) for e in entries_of(word)}
+
+    first = ~texts.duplicated()
+    marked, others = texts[first & (toxic == 1)], texts[first & (toxic != 1)]
+    found: Counter[str] = Counter()
+    for text in marked:
+        found.update(entries(text))
+    found = Counter({e: n for e, n in found.items() if n >= MIN_DOCUMENTS})
+    elsewhere: Counter[str] = Counter()
+    for text in others:  # only what toxic texts share is counted, which is little
+        elsewhere.update(entries(text) & found.keys())
+    ratios = {e: (n / (len(marked) + 1)) / ((elsewhere[e] + 0.5) / (len(others) + 1)) for e, n in found.items()}
+    return {e: log(ratio) for e, ratio in ratios.items() if ratio >= MIN_RATIO}
 
 
 class Weights(dict):
@@ -109,7 +111,7 @@ def features(text: str | None, weights: Weights) -> list[float]:
         log1p(len({words[i] for i in at}) + len(set(unmasked))),
         near / n,
         sum(map(words.count, ("you", "your"))) / n,
-        sum(map(str.isupper, text[:0])) if letters == 0 else _capitals(text) / letters,
+        _capitals(text) / max(letters, 1),
         max(0, size - letters - low.count(" ")) / size,
         low.count("!") / size,
         len(disguised) / n,
@@ -118,6 +120,7 @@ def features(text: str | None, weights: Weights) -> list[float]:
 
 
 def _capitals(text: str) -> int:
+    """Number of letters A-Z."""
     codes = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     return int(np.count_nonzero((codes >= 65) & (codes <= 90)))
 
@@ -191,7 +194,7 @@ def fit_toxicity(
     lexicon = {r.entry: r.weight for r in sample.select("text", "label").coalesce(1).mapInPandas(lexicon_rows, "entry string, weight double").collect()}
     ready = sample.select("label", "part", array_to_vector(feature_column(F.col("text"), lexicon)).alias("features"))
     ready = materialize(ready.coalesce(2))
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, stepSize=0.3, seed=7, maxBins=32).fit(ready.where("part > 0"))
+    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, minInstancesPerNode=10, stepSize=0.3, seed=7).fit(ready.where("part > 0"))
     unseen = trees.transform(ready.where("part = 0")).select(F.col("label").cast("double"), vector_to_array("probability")[1].alias("raw"))
     if unseen.isEmpty():
         return ToxicityModel(lexicon, trees, ([0.0, 1.0], [0.0, 1.0]), 0.0)
