@@ -26,16 +26,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return model.score(docs, score_col="_toxicity").where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A saved copy of ``docs`` with a number of its own for every row, as ``_row``."""
+    path = fresh_work_path(spark, "corpus_pipeline", "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each distinct text."""
-    decisions = deduplicate(docs, DigestIndex(spark, fresh_work_path(spark, "exact_dedup", "index")))
-    return docs.join(decisions.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each distinct text: the one with the largest id, if any has one."""
+    rows = _numbered(spark, docs)
+    decisions = deduplicate(rows, DigestIndex(spark, fresh_work_path(spark, "exact_dedup", "index")), "_row")
+    copies = decisions.join(rows.select("_row", "doc_id"), "_row")
+    kept = copies.groupBy("keep_id").agg(F.max(F.struct("doc_id", "_row")).alias("last")).select("last._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id, if any has one."""
+    rows = _numbered(spark, docs)
+    copies = near_duplicate_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    return rows.join(copies.groupBy("component_id").agg(first).select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
