@@ -1,11 +1,12 @@
 """Toxicity scores from gradient-boosted trees over a few dense text features.
 
-Training takes a bounded random sample of labelled documents.  It first learns a lexicon:
+Training takes a bounded random sample of toxic and one of other labelled documents, so it sees
+enough toxic ones however rare they are.  It first learns a lexicon:
 words, and stems that start longer words, that occur in toxic texts far more often than in
 others.  Each text then becomes a dozen numbers: density and strength of lexicon hits, second
 person near a hit, capitals, punctuation, disguised spellings.  Spark's gradient-boosted trees
 learn from these, and isotonic regression on documents the trees have not seen turns their
-output into probabilities.  Scoring passes each whole text once.
+output into probabilities, with both kinds weighted by their true shares.  Scoring passes each whole text once.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from civitas.session import materialize
 
-# Labelled documents to learn from, at most; a random sample is taken of more.
+# Labelled documents of each kind to learn from, at most; a random sample is taken of more.
 MAX_TRAINING_DOCUMENTS = 12_000
 THRESHOLD = 0.3
 
@@ -171,32 +172,38 @@ def fit_toxicity(
     label_col: str = "toxic",
     max_documents: int = MAX_TRAINING_DOCUMENTS,
 ) -> ToxicityModel:
-    """Learn from the labelled rows of ``documents``, a random ``max_documents`` of them at most.
+    """Learn from the labelled rows of ``documents``, a random ``max_documents`` of each kind at most.
 
-    Rows whose label is null or neither 0 nor 1 are left out.  With fewer than ten documents of
+    Labels without a document do not count.  Rows whose label is null or neither 0 nor 1 are left out.  With fewer than ten documents of
     either kind there is nothing to learn, and the model scores every text with the share of
     toxic ones (0 without labels).
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_documents)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = materialize(texts.join(F.broadcast(chosen), "id").withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))))
-    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    known = materialize(known.join(texts.select("id"), "id", "left_semi"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     total = sum(counts.values())
     if min(counts.get(0, 0), counts.get(1, 0)) < 10:
         return ToxicityModel({}, None, ([], []), counts.get(1, 0) / total if total else 0.0)
 
+    def drawn(label: int) -> DataFrame:
+        weight = max(1.0, counts[label] / max_documents)  # documents that each chosen one stands for
+        return known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_documents).withColumn("weight", F.lit(weight))
+
+    sample = texts.join(F.broadcast(drawn(0).union(drawn(1))), "id")
+    sample = materialize(sample.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))))
+
     def lexicon_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames))  # the sample is bounded
         found = learn_lexicon(rows["text"], rows["label"])
         yield pd.DataFrame({"entry": list(found), "weight": list(found.values())})
 
     lexicon = {r.entry: r.weight for r in sample.select("text", "label").coalesce(1).mapInPandas(lexicon_rows, "entry string, weight double").collect()}
-    ready = sample.select("label", "part", array_to_vector(feature_column(F.col("text"), lexicon)).alias("features"))
+    ready = sample.select("label", "weight", "part", array_to_vector(feature_column(F.col("text"), lexicon)).alias("features"))
     ready = materialize(ready.coalesce(2))
     trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, minInstancesPerNode=10, stepSize=0.3, seed=7).fit(ready.where("part > 0"))
-    unseen = trees.transform(ready.where("part = 0")).select(F.col("label").cast("double"), vector_to_array("probability")[1].alias("raw"))
+    unseen = trees.transform(ready.where("part = 0")).select(F.col("label").cast("double"), "weight", vector_to_array("probability")[1].alias("raw"))
     if unseen.isEmpty():
         return ToxicityModel(lexicon, trees, ([0.0, 1.0], [0.0, 1.0]), 0.0)
-    steps = IsotonicRegression(labelCol="label", featuresCol="raw").fit(unseen)
+    steps = IsotonicRegression(labelCol="label", featuresCol="raw", weightCol="weight").fit(unseen)
     return ToxicityModel(lexicon, trees, (steps.boundaries.toArray().tolist(), steps.predictions.toArray().tolist()), 0.0)
