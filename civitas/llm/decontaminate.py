@@ -138,8 +138,11 @@ def _automaton(items: tuple, window: int) -> PassageAutomaton:
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[tuple]:
+    """Blocks of items, fetched as they are asked for: Spark's driver holds about one more at a time."""
+    items = benchmark.select(F.col(id_col).cast("string"), text_col)
+    parts = (items.agg(F.sum(F.length(text_col))).first()[0] or 0) // BLOCK_CHARS + 1
     block, size = [], 0
-    for item, text in benchmark.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
+    for item, text in items.repartition(parts).toLocalIterator():
         if block and size + len(text or "") > BLOCK_CHARS:
             yield tuple(block)
             block, size = [], 0
@@ -177,9 +180,12 @@ def benchmark_matches(
     kind = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.selectExpr("*", "0L AS n_words", "CAST(array() AS array<array<int>>) AS spans", "CAST(array() AS array<string>) AS items")
-    blocks = list(_blocks(benchmark, item_col, "text"))
-    for i, block in enumerate(blocks):
-        sent, last = documents.sparkSession.sparkContext.broadcast(block), i == len(blocks) - 1
+    blocks = _blocks(benchmark, item_col, "text")
+    block = next(blocks)
+    while block is not None:
+        sent = documents.sparkSession.sparkContext.broadcast(block)
+        block = next(blocks, None)
+        last = block is None
 
         def work(frame: pd.DataFrame, sent=sent, keep=keep_text or not last) -> pd.DataFrame:
             automaton, n_words, spans, items = _automaton(sent.value, window), [], [], []
@@ -195,6 +201,7 @@ def benchmark_matches(
         rows = rows.mapInPandas(sliced(work), f"id {kind}, text string, n_words bigint, spans array<array<int>>, items array<string>")
         if not last:
             rows = materialize(rows)
+            sent.destroy()
     found = rows.withColumnRenamed("id", id_col)
     return found if keep_text else found.drop("text")
 

@@ -67,6 +67,22 @@ def test_blocks_of_items_add_up(spark, monkeypatch):
     assert sorted(map(str, benchmark_matches(docs, items).collect())) == whole
 
 
+def test_blocks_are_fetched_as_they_are_needed(spark, monkeypatch):
+    docs, items = tables(spark)
+    steps, blocks, save = [], module._blocks, module.materialize
+
+    def fetched(*args):
+        for block in blocks(*args):
+            steps.append("block")
+            yield block
+
+    monkeypatch.setattr(module, "BLOCK_CHARS", 5)
+    monkeypatch.setattr(module, "_blocks", fetched)
+    monkeypatch.setattr(module, "materialize", lambda rows: steps.append("pass") or save(rows))
+    benchmark_matches(docs, items)
+    assert steps[:4] == ["block", "block", "pass", "block"]
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark)
     assert benchmark_matches(docs.limit(0), items).count() == 0
