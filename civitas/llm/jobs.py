@@ -19,6 +19,7 @@ from civitas.llm.html_text import main_text
 from civitas.llm.language import document_languages, fit_languages
 from civitas.llm.licences import document_licences, fit_licences
 from civitas.llm.near_dedup import near_duplicate_groups
+from civitas.llm.periodic_runs import collapse_runs
 from civitas.llm.toxicity import THRESHOLD, fit_toxicity
 from civitas.llm.warc import read_archive, write_archive
 from civitas.session import fresh_work_path
@@ -104,3 +105,25 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families that the notices in each document name."""
     documents = read(spark, data_dir, "documents")
     return document_licences(documents, fit_licences(documents))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in each of ``documents``: their number, the longest, and digests.
+
+    The longest run is the first of those with the greatest length; documents without runs have
+    none.  ``runs_sha256`` covers a line ``start,length,period`` per run, ``collapsed_sha256`` the
+    text without the repeats.
+    """
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(documents).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("best.back")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.short")).alias("period"),
+        F.expr("1000 * best.length div -best.short").alias("exponent_milli"),
+        text_digest(F.array_join(lines, "")).alias("runs_sha256"),
+        text_digest(F.col("text")).alias("collapsed_sha256"),
+    )
