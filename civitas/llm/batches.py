@@ -48,15 +48,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(texts: list[bytes], separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of ``texts`` in order, and the number of words of each text."""
+def word_places(texts: list[bytes], separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as one array of bytes, where each word starts and ends in it, and words per text."""
     edges = np.cumsum([0, *(len(t) + 1 for t in texts)])
     data = np.frombuffer(separators[:1].join([*texts, b""]), dtype=np.uint8)
     inside = np.ones(256, dtype=np.int8)
     inside[list(separators)] = 0
     change = np.diff(inside[data], prepend=np.int8(0), append=np.int8(0))
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-    counts = np.diff(np.searchsorted(starts, edges))
+    return data, starts, ends, np.diff(np.searchsorted(starts, edges))
+
+
+def word_hashes(texts: list[bytes], separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of ``texts`` in order, and the number of words of each text."""
+    data, starts, ends, counts = word_places(texts, separators)
+    return place_hashes(data, starts, ends), counts
+
+
+def place_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the given stretches of bytes."""
     length = ends - starts
     hashes = length.astype(np.uint64)
     active, at = np.arange(len(starts)), 0
@@ -66,4 +76,4 @@ def word_hashes(texts: list[bytes], separators: bytes = WHITE_SPACE) -> tuple[np
         active = active[length[active] > at]
         if at % 8 == 0:  # long words keep all their bytes in play
             hashes[active] = mix(hashes[active])
-    return mix(hashes), counts
+    return mix(hashes)

@@ -19,6 +19,7 @@ from civitas.llm.html_text import main_text
 from civitas.llm.language import document_languages, fit_languages
 from civitas.llm.licences import document_licences, fit_licences
 from civitas.llm.near_dedup import near_duplicate_groups
+from civitas.llm.packing import pack, token_pieces
 from civitas.llm.periodic_runs import collapse_runs
 from civitas.llm.toxicity import THRESHOLD, fit_toxicity
 from civitas.llm.warc import read_archive, write_archive
@@ -26,6 +27,7 @@ from civitas.session import fresh_work_path
 from civitas.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 # Pages carry no capture time; their records get this one.
 CAPTURE_DATE = "2026-01-01T00:00:00Z"
 
@@ -127,3 +129,9 @@ def run_digests(documents: DataFrame) -> DataFrame:
         text_digest(F.array_join(lines, "")).alias("runs_sha256"),
         text_digest(F.col("text")).alias("collapsed_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in the training sequences, with a checksum of each piece."""
+    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER_FILE))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
