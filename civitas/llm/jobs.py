@@ -17,6 +17,7 @@ from civitas.llm.decontaminate import benchmark_matches
 from civitas.llm.exact_dedup import DigestIndex, deduplicate, text_digest
 from civitas.llm.html_text import main_text
 from civitas.llm.language import document_languages, fit_languages
+from civitas.llm.lexical_search import ranked_search
 from civitas.llm.licences import document_licences, fit_licences
 from civitas.llm.near_dedup import near_duplicate_groups
 from civitas.llm.packing import pack, token_pieces
@@ -135,3 +136,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of every document lie in the training sequences, with a checksum of each piece."""
     pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER_FILE))
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
