@@ -85,6 +85,17 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def saved_copy(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written to a new path under the work folder and read back.
+
+    Beyond what ``materialize`` does, the planner then knows the copy's real size.  A loop should
+    save its tables this way: sizes guessed from sizes guessed before soon lose all bounds.
+    """
+    path = fresh_work_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def result_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """The path of a result that each run over ``data_dir`` replaces, and no other folder's run."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")
