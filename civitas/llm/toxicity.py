@@ -19,13 +19,14 @@ from math import log, log1p
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.session import materialize
+from civitas.session import materialize, saved_copy
 
 # Labelled documents of each kind to learn from, at most; a random sample is taken of more.
 MAX_TRAINING_DOCUMENTS = 12_000
@@ -36,7 +37,9 @@ THRESHOLD = 0.3
 MIN_DOCUMENTS = 4
 MIN_RATIO = 8.0
 STEM_LETTERS = range(4, 10)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+# Sampled documents whose words one task counts at a time.
+TASK_DOCUMENTS = 1_000
 
 SECOND_PERSON = frozenset("you your yours yourself ur u du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti tuyo usted vosotros".split())
 NEAR_WORDS = 4
@@ -57,22 +60,39 @@ def entries_of(word: str) -> Iterator[str]:
         yield word[:n] + "~"
 
 
-def learn_lexicon(texts: pd.Series, toxic: pd.Series) -> dict[str, float]:
-    """Entries that mark toxic texts, with the log of how much more often they occur there."""
+def entry_counts(texts: DataFrame, among: Broadcast | None = None) -> DataFrame:
+    """``(entry, n)``: in how many of ``texts`` each lexicon entry occurs, and under ``""`` their number.
+
+    Only entries in the set ``among`` are counted, if it is given.  Each task adds up its own texts.
+    """
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[str] = Counter()
+        for frame in frames:
+            for text in frame["text"]:
+                own = {e for word in set(_LETTERS.findall((text or "").lower())) for e in entries_of(word)}
+                found.update(own & among.value if among else own)
+                found[""] += 1
+        yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
+
+    return texts.select("text").mapInPandas(count, "entry string, n bigint").groupBy("entry").agg(F.sum("n").alias("n"))
 
-    def entries(text: str | None) -> set[str]:
-        return {e for word in set(_LETTERS.findall((text or "").lower())) for e in entries_of(word)}
 
-    first = ~texts.duplicated()
-    marked, others = texts[first & (toxic == 1)], texts[first & (toxic != 1)]
-    found: Counter[str] = Counter()
-    for text in marked:
-        found.update(entries(text))
-    found = Counter({e: n for e, n in found.items() if n >= MIN_DOCUMENTS})
-    elsewhere: Counter[str] = Counter()
-    for text in others:  # only what toxic texts share is counted, which is little
-        elsewhere.update(entries(text) & found.keys())
-    ratios = {e: (n / (len(marked) + 1)) / ((elsewhere[e] + 0.5) / (len(others) + 1)) for e, n in found.items()}
+def learn_lexicon(sample: DataFrame) -> dict[str, float]:
+    """Entries that mark toxic texts, with the log of how much more often they occur there.
+
+    Texts of the bounded ``sample`` count once, however many copies it has.
+    """
+    parts = sample.count() // TASK_DOCUMENTS + 1
+    texts = saved_copy(sample.groupBy("text").agg(F.max("label").alias("label")).repartition(parts, F.xxhash64("text")), "toxicity", "texts")
+    rows = entry_counts(texts.where("label = 1")).where((F.col("n") >= MIN_DOCUMENTS) | (F.col("entry") == "")).collect()
+    marked = {r.entry: r.n for r in rows}
+    n_marked = marked.pop("", 0)
+    # Only what toxic texts share is counted in the others, which is little.
+    shared = sample.sparkSession.sparkContext.broadcast(frozenset(marked))
+    others = {r.entry: r.n for r in entry_counts(texts.where("label = 0"), shared).collect()}
+    n_others = others.pop("", 0)
+    ratios = {e: (n / (n_marked + 1)) / ((others.get(e, 0) + 0.5) / (n_others + 1)) for e, n in marked.items()}
     return {e: log(ratio) for e, ratio in ratios.items() if ratio >= MIN_RATIO}
 
 
@@ -174,13 +194,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the labelled rows of ``documents``, a random ``max_documents`` of each kind at most.
 
-    Labels without a document do not count.  Rows whose label is null or neither 0 nor 1 are left out.  With fewer than ten documents of
-    either kind there is nothing to learn, and the model scores every text with the share of
-    toxic ones (0 without labels).
+    Labels without a document do not count.  Rows whose label is null or neither 0 nor 1 are left out,
+    and rows repeated with the same id count as one.  With fewer than ten documents of either kind
+    there is nothing to learn, and the model scores every text with the share of toxic ones (0 without
+    labels).
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = materialize(known.join(texts.select("id"), "id", "left_semi"))
+    known = materialize(known.groupBy("id").agg(F.max("label").alias("label")).join(texts.select("id"), "id", "left_semi"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     total = sum(counts.values())
     if min(counts.get(0, 0), counts.get(1, 0)) < 10:
@@ -190,17 +211,12 @@ def fit_toxicity(
         weight = max(1.0, counts[label] / max_documents)  # documents that each chosen one stands for
         return known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_documents).withColumn("weight", F.lit(weight))
 
-    sample = texts.join(F.broadcast(drawn(0).union(drawn(1))), "id")
+    sample = texts.join(F.broadcast(drawn(0).union(drawn(1))), "id").groupBy("id", "label", "weight").agg(F.min("text").alias("text"))
     sample = materialize(sample.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))))
 
-    def lexicon_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames))  # the sample is bounded
-        found = learn_lexicon(rows["text"], rows["label"])
-        yield pd.DataFrame({"entry": list(found), "weight": list(found.values())})
-
-    lexicon = {r.entry: r.weight for r in sample.select("text", "label").coalesce(1).mapInPandas(lexicon_rows, "entry string, weight double").collect()}
+    lexicon = learn_lexicon(sample)
     ready = sample.select("label", "weight", "part", array_to_vector(feature_column(F.col("text"), lexicon)).alias("features"))
-    ready = materialize(ready.coalesce(2))
+    ready = saved_copy(ready, "toxicity", "features").coalesce(2)  # a few numbers per document
     trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, minInstancesPerNode=10, stepSize=0.3, seed=7).fit(ready.where("part > 0"))
     unseen = trees.transform(ready.where("part = 0")).select(F.col("label").cast("double"), "weight", vector_to_array("probability")[1].alias("raw"))
     if unseen.isEmpty():

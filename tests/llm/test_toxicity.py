@@ -41,6 +41,7 @@ def test_rare_toxic_documents_are_learned(spark):
     """One document in 100 is toxic, and most labels have no document; all texts are made up for the test."""
     text = "concat('you ', if(id % 100 = 0, 'horrid grumbleface ', 'pleasant neighbour '), 'number ', id)"
     documents = spark.range(20_000).selectExpr("id AS doc_id", f"{text} AS text")
+    documents = documents.union(spark.range(3_000).selectExpr("0L", "'you horrid grumbleface number 0'"))  # copies count once
     labels = spark.range(200_000).selectExpr("id AS doc_id", "int(id < 20000 AND id % 100 = 0) AS toxic")
     model = fit_toxicity(documents, labels, max_documents=500)
     scores = {r.toxic: r for r in model.score(documents).join(labels, "doc_id").groupBy("toxic").agg(F.min("score").alias("least"), F.max("score").alias("most")).collect()}
