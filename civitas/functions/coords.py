@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# ``\z`` is the very end; ``$`` would also match before a last line break.
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def coordinate_text(raw: Column) -> Column:
@@ -33,4 +34,4 @@ def parse_coordinate(raw: Column) -> Column:
 
 def is_digit_code(code: Column) -> Column:
     """True for one or more ASCII digits ('07' passes; 'n.a.', '', ' 8', '2x' fail)."""
-    return code.rlike(r"^[0-9]+$")
+    return code.rlike(r"^[0-9]+\z")

@@ -33,3 +33,22 @@ def remove_documents(lines: DataFrame, removals: DataFrame) -> DataFrame:
     ids = removals.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
     keyed = lines.select(F.col("line_no").cast("bigint"), "line", F.substring_index(F.col("line"), "\t", 1).alias("doc_id"))
     return keyed.join(small_side(ids), on="doc_id", how="left_anti").select("line_no", "line")
+
+
+def language_shares(texts: DataFrame) -> DataFrame:
+    """(doc_id, lang, n_words, share, n_switches) for texts whose labeled words are in several languages.
+
+    ``texts`` has ``doc_id`` and ``words``, an array of ``word`` and ``lang``.  Labels lose their case,
+    and words without one are passed over.  ``n_switches`` tells how often the language changes from
+    one labeled word to the next.  Each text is worked on where it is read; nothing is shuffled.
+    """
+    labels = F.filter(F.transform("words", lambda w: F.lower(w["lang"])), lambda lang: lang != "")
+    langs = texts.select("doc_id", labels.alias("langs")).where(F.size(F.array_distinct("langs")) > 1)
+    n = F.size("langs")
+    changes = F.zip_with(F.slice("langs", F.lit(1), n - 1), F.slice("langs", F.lit(2), n - 1), lambda a, b: a != b)
+    counts = F.transform(
+        F.array_distinct("langs"), lambda lang: F.struct(lang.alias("lang"), (n - F.size(F.array_remove("langs", lang))).cast("bigint").alias("n_words"))
+    )
+    n_switches = F.size(F.array_remove(changes, F.lit(False))).cast("bigint")
+    told = langs.select("doc_id", n.alias("n"), n_switches.alias("n_switches"), F.inline(counts))
+    return told.select("doc_id", "lang", "n_words", (F.col("n_words") / F.col("n")).alias("share"), "n_switches")

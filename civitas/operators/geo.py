@@ -28,6 +28,10 @@ CENTERS_PER_PASS = 2048
 # Viewport of the city map: latitude and longitude bounds, lower-left corner first.
 CITY_VIEWPORT = (37.0, -122.7, 37.9, -122.1)
 
+# The one tile of zoom 0 holds the whole viewport; each further zoom halves the side.
+TILE_METERS = 131072.0
+MAX_ZOOM = 10
+
 
 def geo_rows(lines: DataFrame, city_name: str = DEFAULT_CITY, fields: dict[str, int] | None = None) -> DataFrame:
     """(line_no, owner, class_code, lat, lon) for every in-city line with usable coordinates.
@@ -204,3 +208,20 @@ def map_layer(points: DataFrame, centers: DataFrame, viewport: tuple[float, floa
     )
     inside = layer.where(F.col("lat").between(lat0, lat1) & F.col("lon").between(lon0, lon1))
     return inside.select("kind", "ref_id", "lat", "lon", miller_x(F.col("lon"), lon0).alias("x"), miller_y(F.col("lat"), lat0).alias("y"))
+
+
+def map_tiles(points: DataFrame, max_zoom: int = MAX_ZOOM, viewport: tuple[float, float, float, float] = CITY_VIEWPORT) -> DataFrame:
+    """(zoom, tile_x, tile_y, n_businesses, lat, lon): points per square tile of the viewport's map.
+
+    Tiles are numbered from the lower-left corner; ``lat`` and ``lon`` are the means of a tile's
+    points.  Points are added up once, into the smallest tiles; the tiles of all other zooms are sums
+    of those, so neither their number nor their work grows with the points.
+    """
+    layer = map_layer(points, points.sparkSession.createDataFrame([], "cluster_id bigint, lat double, lon double"), viewport)
+    side = TILE_METERS / 2**max_zoom
+    tile = [F.floor(F.col(c) / side).cast("int").alias(c) for c in ("x", "y")]
+    finest = layer.select(*tile, "lat", "lon").groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
+    zooms = F.explode(F.array(*(F.struct(F.lit(z).alias("zoom"), F.lit(2 ** (max_zoom - z)).alias("tiles")) for z in range(max_zoom + 1)))).alias("z")
+    above = finest.select("*", zooms).select("z.zoom", F.floor(F.col("x") / F.col("z.tiles")).cast("int").alias("tile_x"), F.floor(F.col("y") / F.col("z.tiles")).cast("int").alias("tile_y"), "n", "lat", "lon")
+    n = F.sum("n")
+    return above.groupBy("zoom", "tile_x", "tile_y").agg(n.alias("n_businesses"), (F.sum("lat") / n).alias("lat"), (F.sum("lon") / n).alias("lon"))

@@ -72,6 +72,11 @@ def map_layer(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_
     return geo.map_layer(_points(spark, data_dir), model_centers(models, model_id))
 
 
+def map_tiles(spark: SparkSession, data_dir: str, max_zoom: int = geo.MAX_ZOOM) -> DataFrame:
+    """Businesses per map tile of the city at every zoom level."""
+    return geo.map_tiles(_points(spark, data_dir), max_zoom)
+
+
 def fit_and_save(spark: SparkSession, points: DataFrame, model_path: str, model_id: int, runs: int, k: int = FIT_K) -> kmeans.KMeansFit:
     """Fit ``k`` centers to the points and save them, with a summary, in the models table at ``model_path``."""
     fitted = kmeans.fit(points, k, runs=runs, max_iter=FIT_MAX_ITER, tol=FIT_TOL, seed=FIT_SEED)

@@ -14,7 +14,8 @@ from civitas.functions import fields as fld
 from civitas.operators import activity, approx, parties, ranking
 from civitas.operators import registry as reg
 from civitas.operators.joins import small_side
-from civitas.session import materialize, result_path
+from civitas.operators.registry_store import RegistryStore
+from civitas.session import fresh_work_path, materialize, result_path
 from civitas.sources.lookup import first_class_names, scan_class_lookup
 from civitas.sources.registry import scan_registry, scan_registry_quoted
 from civitas.sources.reports import write_text_report
@@ -156,3 +157,22 @@ def class_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "class_code", "class_name", activity.written_date(F.col("start")).alias("opened_on"), activity.written_date(F.col("end")).alias("closed_on")
     )
     return activity.activity_by_year(dated.where("opened_on IS NOT NULL"))
+
+
+def registry_incremental_load(spark: SparkSession, data_dir: str, loads: int = 3, path: str | None = None) -> DataFrame:
+    """The registry taken in over several loads: every owner with a lasting id and its businesses.
+
+    Each load holds every so many-th line, so later ones fill gaps between earlier lines.  ``path``
+    names a store to go on with; by default it is a new one.
+    """
+    store = RegistryStore(spark, path or fresh_work_path(spark, "stores", "registry"))
+    for i in range(loads):
+        store.load(_lines(spark, data_dir).where(F.col("line_no") % loads == i), i + 1)
+    return store.owners()
+
+
+def unfiled_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner and tax year, places that were open and how many of them have no filing."""
+    fields = {"location_id": fld.LOCATION_ID, "start": fld.LOCATION_START, "end": fld.LOCATION_END}
+    places = scan_registry_quoted(_lines(spark, data_dir), fields).where(reg.in_city(F.col("city")))
+    return activity.unfiled_taxes(places, read_table(spark, data_dir, "tax_filings"))

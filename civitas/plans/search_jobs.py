@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators import approx, corpus, search, tfidf
+from civitas.operators.search_index import SearchIndex
 from civitas.session import fresh_work_path, materialize
 from civitas.sources.corpus import scan_corpus
 from civitas.sources.tables import read_table
@@ -126,3 +127,22 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_word_search(spark: SparkSession, data_dir: str, k: int = TOP_K, min_doc_freq: int = 1) -> DataFrame:
     """The documents closest to each stored search of one or several words."""
     return search.multi_word_search(_docs(spark, data_dir), read_table(spark, data_dir, "search_terms"), k, min_doc_freq)
+
+
+def search_index_update(spark: SparkSession, data_dir: str, loads: int = 2, path: str | None = None) -> DataFrame:
+    """Every stored keyword's matches, from an index that takes in lines and removals by turns.
+
+    ``path`` names an index to go on with; by default it is a new one.
+    """
+    index = SearchIndex(spark, path or fresh_work_path(spark, "stores", "search_index"))
+    lines, requests = read_table(spark, data_dir, "corpus_lines"), read_table(spark, data_dir, "doc_removals")
+    for i in range(loads):
+        index.add(lines.where(F.col("line_no") % loads == i))
+        index.remove(requests.where(F.col("request_id") % loads == i))
+    index.compact()
+    return index.matches(read_table(spark, data_dir, "search_terms"))
+
+
+def corpus_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that switch languages, with the share of each, from the labels on their words."""
+    return corpus.language_shares(read_table(spark, data_dir, "word_labels"))

@@ -89,3 +89,25 @@ def test_class_activity_by_year(spark, data_root, folder):
             want.add((code, names[code], year, opened[code, year], closed[code, year], still))
     got = registry_jobs.class_activity_by_year(spark, os.path.join(data_root, folder))
     assert {tuple(r) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unfiled_taxes(spark, data_root, folder):
+    last = {}
+    for line_no, line in sorted(table_rows(data_root, folder, "registry_lines", ["line_no", "line"])):
+        fields = [*quoted_fields(line), *[""] * 12]
+        if "San Francisco" in fields[5] and fields[0]:
+            last[fields[0]] = fields
+    filings = table_rows(data_root, folder, "tax_filings", ["location_id", "tax_year", "tax_paid"])
+    filed = {(place, year) for place, year, paid in filings if paid is not None}
+    due = Counter()
+    for place, fields in last.items():
+        if start := day(fields[10]):
+            end = day(fields[11])
+            for year in {y for _, y, _ in filings if y is not None}:
+                if start.year <= year and not (end and start <= end and end.year < year):
+                    due[fields[2], year, (place, year) in filed] += 1
+    want = {(o, y, due[o, y, True] + due[o, y, False], due[o, y, False]) for o, y, _ in due}
+    got = registry_jobs.unfiled_taxes(spark, os.path.join(data_root, folder))
+    assert got.columns == ["owner", "tax_year", "n_due", "n_unfiled"]
+    assert {tuple(r) for r in got.collect()} == want and want

@@ -27,6 +27,22 @@ def test_positions_follow_files_and_lines(spark):
     assert read_text_lines(spark, os.path.join(folder, "d.txt")).count() == 2
 
 
+def test_lines_keep_their_numbers_when_files_are_split_anew(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-text-test-")
+    spark.range(30_000).selectExpr("concat('line ', id)").coalesce(1).write.mode("append").text(folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    seen = []
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        lines = read_text_lines(spark, folder)
+        for size in ("20000", "70000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            seen.append({r.line: r.line_no for r in lines.select("line_no", "line").collect()})
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert seen == [{f"line {i}": i + 1 for i in range(30_000)}] * 3
+
+
 def report(spark, data_dir, name):
     folder = result_path(spark, data_dir, "reports", name).removeprefix("file:")
     return [line.rstrip("\n") for part in sorted(glob.glob(f"{folder}/part-*")) for line in open(part, encoding="utf-8")]
