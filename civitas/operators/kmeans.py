@@ -8,6 +8,10 @@ When those partial rows (tasks x runs x k) are few the driver adds them up direc
 otherwise a shuffle aggregate combines them on the executors first, so only runs x k rows
 reach the driver.  Several values of k can share the same passes the same way.
 
+Equal locations are one point with a weight, so a pass costs what distinct places cost.  Random
+starts are first refined on a bounded random sample of the businesses, where passes are cheap; runs
+that meet there go on as one.  On all points, runs that fall behind for good are given up.
+
 A run stops when no center moves farther than ``tol`` (a fixed point), or after
 ``max_iter`` updates.  A center that loses all its points keeps its place.  The winning
 run is the settled one of least total squared distance, recomputed with its final centers; its
@@ -64,6 +68,7 @@ def _partial_sums(groups, n_runs: int, kmax: int):
         for pdf in batches:
             lat_all = pdf["lat"].to_numpy(dtype="float64")
             lon_all = pdf["lon"].to_numpy(dtype="float64")
+            weight_all = pdf["weight"].to_numpy(dtype="float64")
             for rows, center_lat, center_lon in groups:
                 g, k = center_lat.shape
                 offsets = (rows * kmax)[None, :]
@@ -71,17 +76,18 @@ def _partial_sums(groups, n_runs: int, kmax: int):
                 for lo in range(0, len(lat_all), step):
                     lat = lat_all[lo : lo + step, None, None]
                     lon = lon_all[lo : lo + step, None, None]
+                    weight = np.repeat(weight_all[lo : lo + step], g)
                     d2 = (lat - center_lat[None]) ** 2 + (lon - center_lon[None]) ** 2
                     # Infinite coordinates give NaN distances; they rank last, not first.
                     d2 = np.where(np.isnan(d2), np.inf, d2)
                     cid = d2.argmin(axis=2)
                     best = np.take_along_axis(d2, cid[:, :, None], axis=2)[:, :, 0]
                     idx = (cid + offsets).ravel()
-                    acc[0] += np.bincount(idx, minlength=size)
-                    acc[1] += np.bincount(idx, weights=np.repeat(lat[:, 0, 0], g), minlength=size)
-                    acc[2] += np.bincount(idx, weights=np.repeat(lon[:, 0, 0], g), minlength=size)
-                    acc[3] += np.bincount(idx, weights=best.ravel(), minlength=size)
-                    acc[4] += np.bincount(idx, weights=np.sqrt(best).ravel(), minlength=size)
+                    acc[0] += np.bincount(idx, weights=weight, minlength=size)
+                    acc[1] += np.bincount(idx, weights=weight * np.repeat(lat[:, 0, 0], g), minlength=size)
+                    acc[2] += np.bincount(idx, weights=weight * np.repeat(lon[:, 0, 0], g), minlength=size)
+                    acc[3] += np.bincount(idx, weights=weight * best.ravel(), minlength=size)
+                    acc[4] += np.bincount(idx, weights=weight * np.sqrt(best).ravel(), minlength=size)
         hit = np.nonzero(acc[0])[0]
         yield pd.DataFrame(
             {
@@ -137,22 +143,47 @@ def _pass_stats(points: DataFrame, runs: dict[int, list[Center]], n_partitions:
     return out
 
 
-def _initial_centers(points: DataFrame, ks: dict[int, int], seed: int) -> dict[int, list[Center]]:
-    """Random starts: for each run, k distinct locations drawn from a bounded sample.
+# Businesses on which starts are refined, at most, and center moves that count as none there.
+_SAMPLE_ROWS = 4_000
+_SAMPLE_TOL = 1e-6
+
+
+def _sample(points: DataFrame, seed: int, rows: int = _SAMPLE_ROWS) -> list[Center]:
+    """A bounded random sample of the businesses.
 
-    The sample holds the rows with the smallest random numbers, so every row has the same
-    chance wherever it is stored; each task sends on its own smallest ones only.
+    It holds the rows with the smallest random numbers, so every row has the same chance wherever
+    it is stored; each task sends on its own smallest ones only.
     """
-    want = max(64, 20 * sum(ks.values()))
-    sample = points.select("lat", "lon", F.rand(seed).alias("draw")).orderBy("draw").limit(want).collect()
-    pool = sorted({(float(r["lat"]), float(r["lon"])) for r in sample})
-    if not pool:
-        return {}
-    starts = {}
-    for run_id, k in ks.items():
-        rng = random.Random(seed + run_id)
-        starts[run_id] = rng.sample(pool, min(k, len(pool)))
-    return starts
+    drawn = points.select("lat", "lon", F.rand(seed).alias("draw")).orderBy("draw").limit(rows).collect()
+    return sorted((float(r["lat"]), float(r["lon"])) for r in drawn)
+
+
+def _initial_centers(sample: list[Center], ks: dict[int, int], seed: int) -> dict[int, list[Center]]:
+    """Random starts: for each run, k distinct locations of the sample."""
+    pool = sorted(set(sample))
+    return {run: random.Random(seed + run).sample(pool, min(k, len(pool))) for run, k in ks.items()} if pool else {}
+
+
+def _refined(sample: list[Center], starts: dict[int, list[Center]], max_iter: int) -> dict[int, list[Center]]:
+    """The starts after iterations on the sample alone; of runs that end alike the first is left."""
+    import numpy as np
+
+    places, weight = np.unique(np.array(sample), axis=0, return_counts=True)
+    finite = np.isfinite(places).all(axis=1)
+    places, weight, left = places[finite], weight[finite], {}
+    for run, start in starts.items():
+        centers = np.array(start)
+        for _ in range(max_iter if np.isfinite(centers).all() else 0):
+            nearest = ((places[:, None, :] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+            n = np.bincount(nearest, weights=weight, minlength=len(centers))
+            sums = np.stack([np.bincount(nearest, weights=weight * places[:, i], minlength=len(centers)) for i in (0, 1)], axis=1)
+            moved = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], centers)
+            shift, centers = np.abs(moved - centers).max(), moved
+            if shift <= _SAMPLE_TOL:
+                break
+        ordered = sorted(map(tuple, centers.tolist()))
+        left.setdefault(tuple((round(lat, 5), round(lon, 5)) for lat, lon in ordered), (run, ordered))
+    return dict(left.values())
 
 
 def fit_many(
@@ -172,27 +203,35 @@ def fit_many(
         raise ValueError("k must be at least 1")
     spark = points.sparkSession
     coords = points.select(F.col("lat").cast("double"), F.col("lon").cast("double"))
-    parallelism = spark.sparkContext.defaultParallelism
-    if coords.rdd.getNumPartitions() < parallelism:
-        coords = coords.repartition(parallelism)
-    cached = coords.persist(StorageLevel.MEMORY_AND_DISK)
+    places = coords.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("weight"))
+    cached = places.repartition(spark.sparkContext.defaultParallelism, "lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
     n_partitions = cached.rdd.getNumPartitions()
     try:
-        n_points = cached.count()
+        n_points = cached.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
         if n_points == 0:
             return {}
         run_k = {}
         for k in ks:
             for r in range(runs):
                 run_k[len(run_k)] = k
-        centers = _initial_centers(cached, run_k, seed)
+        sample = _sample(coords, seed)
+        centers = _refined(sample, _initial_centers(sample, run_k, seed), max_iter)
         moving = set(centers)
         iterations = {r: 0 for r in centers}
+        costs: dict[int, float] = {}
         for _ in range(max_iter):
             if not moving:
                 break
             stats = _pass_stats(cached, {r: centers[r] for r in sorted(moving)}, n_partitions)
+            now = {r: sum(s[3] for s in stats[r].values()) for r in stats}
+            gains, costs = {r: costs.get(r, math.inf) - cost for r, cost in now.items()}, costs | now
+            least = {k: min(costs[r] for r in centers if run_k[r] == k) for k in {run_k[r] for r in centers}}
             for r in sorted(moving):
+                # Gains shrink: at this pace even the most passes would not reach the best run.
+                if costs[r] - least[run_k[r]] > max_iter * gains[r]:
+                    moving.discard(r)
+                    del centers[r]
+                    continue
                 old = centers[r]
                 new = []
                 for i, c in enumerate(old):

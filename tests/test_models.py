@@ -15,7 +15,7 @@ from civitas.sources.ownership_csv import OWNERSHIP_SCHEMA, read_ownership_csv,
 def test_starts_reach_every_part_of_an_ordered_table(spark):
     group = (F.col("id") / 4000).cast("int")
     points = spark.range(12_000, numPartitions=12).select((group * 10.0).alias("lat"), (F.col("id") * 1e-6).alias("lon"))
-    starts = kmeans._initial_centers(points, dict.fromkeys(range(20), 2), 20)
+    starts = kmeans._initial_centers(kmeans._sample(points, 20), dict.fromkeys(range(20), 2), 20)
     assert {lat for centers in starts.values() for lat, _ in centers} == {0.0, 10.0, 20.0}
 
 
