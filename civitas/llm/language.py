@@ -14,11 +14,11 @@ result is exactly that of a single pass.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ _LINES_PER_SEQUENCE = 12
 _PASSES = 12
 _RATE, _DAMPING = 0.4, 10.0
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # Everything but letters becomes a space; bytes beyond ASCII belong to letters.
 _TO_LETTERS = bytes(b if b >= 128 or chr(b).islower() else 32 for b in range(256))
 
@@ -180,13 +180,14 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from up to ``max_documents`` random documents of each language.
 
-    Rows without a text or a language are left out; without any row the model knows no language.
+    Rows without a text or a language are left out, and rows repeated with the same id count as one;
+    without any row the model knows no language.
     """
     known = documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     named = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    chosen = top_k_per_group(named, ["lang"], [F.xxhash64("id"), F.col("id")], max_documents)
+    chosen = top_k_per_group(named.distinct(), ["lang"], [F.xxhash64("id"), F.col("id")], max_documents)
     sample = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = sample.select("id", "text", "lang").toPandas().sort_values(["id", "text"])
+    rows = sample.groupBy("id", "lang").agg(F.min("text").alias("text")).toPandas().sort_values(["id", "text"])
     return fit_words(rows["text"].tolist(), rows["lang"].tolist())
 
 

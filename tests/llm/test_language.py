@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civitas.llm import language
 from civitas.llm.language import document_languages, fit_languages, forward_backward, label_words
 
 
@@ -49,7 +50,7 @@ def test_text_that_switches_language(fitted):
 
 def test_odd_texts(spark, fitted):
     model, _ = fitted
-    rows = [(1, None), (2, ""), (3, "12 € — !"), (4, "x"), (5, "the " * 300_000), (5, "the " * 300_000)]
+    rows = [(1, None), (2, ""), (3, "12 € — ½ ² ① !"), (4, "x"), (5, "the " * 300_000), (5, "the " * 300_000)]
     frame = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id int, text string, lang_pred string")
     got = sorted(tuple(r) for r in document_languages(frame, model).collect())
     assert [g[:2] for g in got[:3]] == [(1, "und"), (2, "und"), (3, "und")] and len(got) == 6
@@ -57,6 +58,14 @@ def test_odd_texts(spark, fitted):
     assert document_languages(frame.limit(0), model).count() == 0
 
 
+def test_copies_do_not_swell_the_sample(spark, monkeypatch):
+    """A thousand copies of one row count once; the texts are made up for the test."""
+    monkeypatch.setattr(language, "fit_words", lambda texts, languages: sorted(zip(texts, languages, strict=True)))
+    rows = [(1, "same text", "en")] * 1_000 + [(i, f"text {i}", "en") for i in range(2, 9)] + [(9, "texte", "fr")]
+    found = fit_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"), max_documents=5)
+    assert len(set(found)) == len(found) == 6
+
+
 def test_no_labelled_text(spark):
     frame = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, lang string")
     assert [tuple(r) for r in document_languages(frame, fit_languages(frame)).collect()] == [(1, "und", 0.0)]
