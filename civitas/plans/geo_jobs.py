@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from civitas.functions import fields as fld
 from civitas.operators import geo, kmeans
+from civitas.operators.districts import dense_districts
 from civitas.session import materialize, result_path
 from civitas.sources.center_models import load_models, model_centers, save_centers
 from civitas.sources.tables import read_table
@@ -24,6 +25,9 @@ FIT_MAX_ITER = 100
 FIT_TOL = 1e-8
 FIT_SEED = 20
 SWEEP_KS = list(range(2, 9))
+# A trade district's businesses: near each other up to so many degrees, with one in DISTRICT_DENSITY near.
+DISTRICT_RADIUS = 0.002
+DISTRICT_DENSITY = 500
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +81,11 @@ def map_tiles(spark: SparkSession, data_dir: str, max_zoom: int = geo.MAX_ZOOM)
     return geo.map_tiles(_points(spark, data_dir), max_zoom)
 
 
+def trade_districts(spark: SparkSession, data_dir: str, radius: float = DISTRICT_RADIUS, density: int = DISTRICT_DENSITY) -> DataFrame:
+    """Dense areas of business in the city, as many as there are and in any shape."""
+    return dense_districts(_points(spark, data_dir), radius, density)
+
+
 def fit_and_save(spark: SparkSession, points: DataFrame, model_path: str, model_id: int, runs: int, k: int = FIT_K) -> kmeans.KMeansFit:
     """Fit ``k`` centers to the points and save them, with a summary, in the models table at ``model_path``."""
     fitted = kmeans.fit(points, k, runs=runs, max_iter=FIT_MAX_ITER, tol=FIT_TOL, seed=FIT_SEED)
