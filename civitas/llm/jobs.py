@@ -22,6 +22,7 @@ from civitas.llm.licences import document_licences, fit_licences
 from civitas.llm.near_dedup import near_duplicate_groups
 from civitas.llm.packing import pack, token_pieces
 from civitas.llm.periodic_runs import collapse_runs
+from civitas.llm.template_lines import template_lines
 from civitas.llm.toxicity import THRESHOLD, fit_toxicity
 from civitas.llm.warc import read_archive, write_archive
 from civitas.session import fresh_work_path
@@ -97,6 +98,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def page_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the text lines that several of its pages share."""
+    return template_lines(read(spark, data_dir, "pages"))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main language of every document, learned from two thirds of the labelled ones."""
     documents = read(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 3) == 1)
