@@ -17,7 +17,11 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.session import saved_copy
+
 BUCKETS = 64
+# A text with more than one in so many of all rows is a large group; so there are fewer of them.
+LARGE_GROUPS = 1000
 
 
 class DigestIndex:
@@ -58,11 +62,15 @@ def deduplicate(documents: DataFrame, index: DigestIndex, id_col: str = "doc_id"
     null id is kept only where the whole group has no id.  Other columns are ignored, and an
     empty table gives no rows.
     """
-    rows = documents.select(F.col(id_col).alias("_id"), text_digest(F.col(text_col)).alias("digest"))
-    groups = rows.groupBy("digest").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    rows = saved_copy(documents.select(F.col(id_col).alias("_id"), text_digest(F.col(text_col)).alias("digest")), "exact_dedup", "digests")
+    groups = saved_copy(rows.groupBy("digest").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "exact_dedup", "groups")
     index.add(groups)
     keepers = groups.drop("keep_id").join(index.read(), "digest")
-    return rows.join(keepers, "digest").select(
+    # Rows of large groups stay where they are; all others meet their group by digest.
+    large = F.broadcast(groups.where(F.col("group_size") * LARGE_GROUPS > rows.count()).select("digest"))
+    decided = rows.join(large, "digest", "left_anti").join(keepers, "digest")
+    decided = decided.unionByName(rows.join(F.broadcast(keepers.join(large, "digest", "left_semi")), "digest"))
+    return decided.select(
         F.col("_id").alias(id_col),
         "keep_id",
         "group_size",

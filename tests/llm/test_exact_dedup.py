@@ -48,3 +48,13 @@ def test_index_side_of_the_anti_join_is_not_shuffled(spark):
 
 def test_empty_table(spark):
     assert decide(spark, []) == {}
+
+
+def test_large_and_small_groups_equal_plain_grouping(spark):
+    texts = {i: "copied" if i % 3 == 0 else f"text {i // 2}" for i in range(6000)} | {6000: "x" * 3_000_000}
+    got = decide(spark, list(texts.items()))
+    groups = {}
+    for i, text in texts.items():
+        groups.setdefault(text, []).append(i)
+    expected = {i: (max(group), len(group), i == max(group), hashlib.sha256(text.encode()).hexdigest()) for text, group in groups.items() for i in group}
+    assert {i: (r.keep_id, r.group_size, r.kept, r.text_sha256) for i, r in got.items()} == expected
