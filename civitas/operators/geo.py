@@ -6,7 +6,7 @@ decimals (see ``functions.coords``).  Lines the location jobs cannot use get the
 reason they fail, in the order the checks are made.
 
 Nearest-center assignment turns a model's centers into column expressions, so each point is
-scored without joining points to centers or calling Python.
+scored without shuffling points or calling Python; large models go through a grid.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions import coords
 from civitas.functions import fields as fld
+from civitas.operators.center_grid import with_candidates
 from civitas.operators.registry import DEFAULT_CITY, in_city
 from civitas.sources.registry import scan_registry
 
@@ -110,17 +111,17 @@ def collect_centers(centers: DataFrame) -> list[tuple[int, float, float]]:
     return sorted((int(r["cluster_id"]), float(r["lat"]), float(r["lon"])) for r in rows)
 
 
-def center_distances(lat: Column, lon: Column, centers: list[tuple[int, float, float]]) -> Column:
-    """Array of (d2, cluster_id): the squared distance of a point to every center."""
+def _away(lat: Column, lon: Column, center_lat: Column, center_lon: Column, cluster_id: Column) -> Column:
+    dlat, dlon = lat - center_lat, lon - center_lon
+    return F.struct((dlat * dlat + dlon * dlon).alias("d2"), cluster_id.cast("int").alias("cluster_id"))
 
-    def away(center_lat: Column, center_lon: Column, cluster_id: Column) -> Column:
-        dlat, dlon = lat - center_lat, lon - center_lon
-        return F.struct((dlat * dlat + dlon * dlon).alias("d2"), cluster_id.cast("int").alias("cluster_id"))
 
+def center_distances(lat: Column, lon: Column, centers: list[tuple[int, float, float]]) -> Column:
+    """Array of (d2, cluster_id): the squared distance of a point to every center."""
     if len(centers) <= WRITTEN_OUT_CENTERS:
-        return F.array(*[away(F.lit(clat), F.lit(clon), F.lit(cid)) for cid, clat, clon in centers])
+        return F.array(*[_away(lat, lon, F.lit(clat), F.lit(clon), F.lit(cid)) for cid, clat, clon in centers])
     ids, lats, lons = (F.lit(list(values)) for values in zip(*centers))
-    return F.transform(F.arrays_zip(ids.alias("id"), lats.alias("lat"), lons.alias("lon")), lambda c: away(c["lat"], c["lon"], c["id"]))
+    return F.transform(F.arrays_zip(ids.alias("id"), lats.alias("lat"), lons.alias("lon")), lambda c: _away(lat, lon, c["lat"], c["lon"], c["id"]))
 
 
 def nearest_center(lat: Column, lon: Column, centers: list[tuple[int, float, float]]) -> Column:
@@ -131,9 +132,15 @@ def nearest_center(lat: Column, lon: Column, centers: list[tuple[int, float, flo
 
 
 def assign_points(points: DataFrame, centers: list[tuple[int, float, float]]) -> DataFrame:
-    """``points`` plus cluster_id and Euclidean distance of the nearest center."""
-    best = nearest_center(F.col("lat"), F.col("lon"), centers)
-    tagged = points.withColumn("_best", best)
+    """``points`` plus cluster_id and Euclidean distance of the nearest center.
+
+    With many centers, each point is compared only with those that a grid lists for its cell.
+    """
+    if len(centers) <= WRITTEN_OUT_CENTERS:
+        tagged = points.withColumn("_best", nearest_center(F.col("lat"), F.col("lon"), centers))
+    else:
+        listed = with_candidates(points, centers, "_near")
+        tagged = listed.withColumn("_best", F.array_min(F.transform("_near", lambda c: _away(F.col("lat"), F.col("lon"), c["lat"], c["lon"], c["id"]))))
     return tagged.select(
         *[F.col(c) for c in points.columns],
         F.col("_best.cluster_id").alias("cluster_id"),
