@@ -5,13 +5,15 @@ and each is paired with the neighbour whose path shares the longest beginning wi
 lines of the two are aligned by their longest common subsequence: what both have is the site's
 template and is deleted, what only one has is its content.
 
-Markup settles what it can by itself.  Menus, adverts, forms and the like never count as text.
-Where a page marks its article, the article is kept whole, because two articles may well share a
-passage; comparison decides on the pages that mark none.
+Markup then corrects the edges of what was found.  Menus, adverts, forms and the like never count
+as text.  A marked article that holds a line of the page's own is kept whole, because two articles
+may well share a passage; one that holds none is part of the template, like a notice that a site
+puts on every page.  Lines outside the articles of a page that marks some are no text.
 
 Pages are range-partitioned by host and path, so a host of any size is spread over many tasks
-that each read their pages in order and hold two of them at a time.  The pages next to a
-partition's ends are passed to it, so the result does not depend on how pages are dealt.
+that each read their pages in order and hold two of them at a time.  Lines travel as hashes.  The
+pages next to a partition's ends are passed to it, so the result does not depend on how pages are
+dealt.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from civitas.llm.batches import SLICE_CHARS, sliced
-from civitas.session import fresh_work_path, materialize
+from civitas.llm.batches import sliced
+from civitas.session import materialize, saved_copy
 
 # Elements whose whole content is no text, and those that hold a page's furniture.
 SILENT = frozenset("script style noscript template head title svg annotation annotation-xml iframe object canvas audio video select textarea button datalist".split())
@@ -56,6 +58,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Lines of one page times lines of the other that are aligned in one go.
 COMPARED_BITS = 1 << 26
+# Lines decided on in one go.
+DECIDED_LINES = 1_000_000
 # What a page's neighbours need to know of it.
 PAGE = ("host", "path", "lines")
 
@@ -84,7 +88,9 @@ class Furniture:
 
 
 class PageLines(HTMLParser):
-    """The text blocks of a page as ``(text, in_article)``, without furniture.
+    """The text blocks of a page as ``(text, article)``, without furniture.
+
+    Articles are numbered from 1, an article inside another belongs to it, and 0 is outside of all.
 
     A form or an element with a furniture name that holds an ``<article>`` or ``<main>`` is a
     wrapper and stays.  Asides and the like, and furniture inside an article, may hold articles
@@ -93,15 +99,16 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, Furniture | None, bool]] = []  # tag, silent, furniture, in article
+        self.open: list[tuple[str, bool, Furniture | None, int]] = []  # tag, silent, furniture, article
+        self.articles = 0
         self.words: dict[Furniture | None, list[str]] = {}  # of the open block; inline furniture keeps its own
-        self.lines: list[tuple[str, bool, Furniture | None]] = []
+        self.lines: list[tuple[str, int, Furniture | None]] = []
 
     def _end_block(self) -> None:
         for furniture, words in self.words.items():
             text = " ".join("".join(words).split())
             if text:
-                self.lines.append((text, bool(self.open) and self.open[-1][3], furniture))
+                self.lines.append((text, self.open[-1][3] if self.open else 0, furniture))
         self.words.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -118,7 +125,7 @@ class PageLines(HTMLParser):
                     break
         if tag in VOID:
             return
-        _, silent, furniture, article = self.open[-1] if self.open else ("", False, None, False)
+        _, silent, furniture, article = self.open[-1] if self.open else ("", False, None, 0)
         silent = silent or tag in SILENT
         if not silent:
             given = {k: v or "" for k, v in attrs}
@@ -135,7 +142,9 @@ class PageLines(HTMLParser):
             form = tag == "form" and any(x[0] not in ("html", "body") for x in self.open)
             if certain or form or (not article and not marks and "header" in names) or (named and tag not in ("html", "body", "article", "main")):
                 furniture = Furniture(furniture, certain or article)
-            article = article or marks
+            if marks and not article:
+                self.articles += 1
+                article = self.articles
         self.open.append((tag, silent, furniture, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -152,11 +161,11 @@ class PageLines(HTMLParser):
                 break  # a stray inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
-        _, silent, furniture, _ = self.open[-1] if self.open else ("", False, None, False)
+        _, silent, furniture, _ = self.open[-1] if self.open else ("", False, None, 0)
         if not silent:
             self.words.setdefault(furniture, []).append(data)
 
-    def read(self, html: str) -> list[tuple[str, bool]]:
+    def read(self, html: str) -> list[tuple[str, int]]:
         self.feed(html)
         self.close()
         self._end_block()
@@ -240,13 +249,8 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def _parse(frame: pd.DataFrame) -> pd.DataFrame:
-    texts, others = [], []
-    for html in frame["html"]:
-        lines = PageLines().read(html or "")
-        article = [text for text, inside in lines if inside]
-        texts.append("\n".join(article) if article else None)
-        others.append([text for text, inside in lines if not inside])
-    return frame.drop(columns="html").assign(text=texts, lines=others)
+    pages = [PageLines().read(html or "") for html in frame["html"]]
+    return frame.drop(columns="html").assign(blocks=[[text for text, _ in page] for page in pages], articles=[[article for _, article in page] for page in pages])
 
 
 def _differ(a: Mapping, b: Mapping) -> bool:
@@ -277,45 +281,60 @@ def _beyond(edges: list[Row], near: str, far: str, before_far: str) -> dict[int,
     return found
 
 
+def _content(articles: list[int], template: set[int]) -> list[bool]:
+    """Which lines of a page are its text, given those that it shares with its neighbour.
+
+    A page whose articles all lie in the neighbour's text, as a shorter version does, keeps them.
+    """
+    own = {article for i, article in enumerate(articles) if i not in template}
+    if not any(articles):
+        return [i not in template for i in range(len(articles))]
+    return [article > 0 and (article in own or own <= {0}) for article in articles]
+
+
 def _difference(before: dict[int, Row | None], after: dict[int, Row | None]) -> Callable:
-    """Texts of unmarked pages, which come ordered; pages with equal lines are one run.
+    """Decisions on pages, which come ordered; pages with equal lines are one run.
 
-    ``before`` and ``after`` hold the neighbours of each partition's first and last run.
+    ``before`` and ``after`` hold the neighbours of each partition's first and last run.  Pages that
+    keep all lines, or all of their articles, are left out.
     """
 
-    def texts(run: list[tuple], lines: list[str], host: str, around: list[Mapping | None]) -> Iterator[pd.DataFrame]:
+    def decide(run: list[tuple], lines: list[int], host: str, around: list[Mapping | None]) -> Iterator[tuple[int, list[bool]]]:
         near = [x for x in around if x and x["host"] == host]
-        found: dict[int, str] = {}
-        out, size = [], 0
-        for key, url, path in run:
+        templates: dict[int, set[int]] = {}
+        for row, path, articles in run:
             best = max(range(len(near)), key=lambda i: len(commonprefix([near[i]["path"], path])), default=-1)
-            if best not in found:
-                template = shared_lines(lines, list(near[best]["lines"])) if near else set()
-                found[best] = "\n".join(line for i, line in enumerate(lines) if i not in template)
-            out.append((key, url, found[best]))
-            size += len(found[best])
-            if size > SLICE_CHARS:
-                yield pd.DataFrame(out, columns=["id", "url", "text"])
-                out, size = [], 0
-        yield pd.DataFrame(out, columns=["id", "url", "text"])
+            if best not in templates:
+                templates[best] = shared_lines(lines, np.asarray(near[best]["lines"], np.int64).tolist()) if near else set()
+            kept = _content(articles, templates[best])
+            if kept != _content(articles, set()):
+                yield row, kept
 
-    def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decisions(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, list[bool]]]:
         part = earlier = last = None
         run: list[tuple] = []
         for frame in frames:
-            for part, key, url, marked, *values in frame[["part", "id", "url", "marked", *PAGE]].itertuples(index=False, name=None):
+            for part, row, articles, *values in frame[["part", "row", "articles", *PAGE]].itertuples(index=False, name=None):
                 page = dict(zip(PAGE, values, strict=True))
                 if last is None:
                     earlier = before[part]
                 elif _differ(last, page):
-                    if run:
-                        yield from texts(run, list(last["lines"]), last["host"], [earlier, page])
+                    yield from decide(run, last["lines"].tolist(), last["host"], [earlier, page])
                     earlier, run = last, []
-                if not marked:
-                    run.append((key, url, page["path"]))
+                run.append((row, page["path"], articles.tolist()))
                 last = page
         if run:
-            yield from texts(run, list(last["lines"]), last["host"], [earlier, after[part]])
+            yield from decide(run, last["lines"].tolist(), last["host"], [earlier, after[part]])
+
+    def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out, size = [], 0
+        for row, kept in decisions(frames):
+            out.append((row, kept))
+            size += len(kept)
+            if size > DECIDED_LINES:
+                yield pd.DataFrame(out, columns=["row", "kept"])
+                out, size = [], 0
+        yield pd.DataFrame(out, columns=["row", "kept"])
 
     return work
 
@@ -325,8 +344,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Character references are decoded and white space inside a block is one space.  A page without
     text, an empty or a null one gives an empty text.  Pages without a URL are neighbours of each
-    other.  The only page of a host has no template to compare and keeps all its lines.  Repeated
-    rows get the same text; other columns are ignored; an empty table gives no rows.
+    other.  The only page of a host has no template to compare and keeps all its lines, or all of
+    its articles.  Repeated rows get the same text; other columns are ignored; an empty table gives
+    no rows.
     """
     kind = pages.schema[id_col].dataType.simpleString()
     url = F.coalesce(F.col(url_col), F.lit(""))
@@ -337,19 +357,22 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         F.regexp_replace(url, r"^[a-zA-Z][\w+.-]*://[^/?#]*", "").alias("path"),
         F.col(html_col).alias("html"),
     )
-    parsed = rows.mapInPandas(sliced(_parse, "html"), f"id {kind}, url string, host string, path string, text string, lines array<string>")
-    saved = fresh_work_path(pages.sparkSession, "page_texts", "parsed")
-    parsed.write.parquet(saved)
-    parsed = pages.sparkSession.read.schema(parsed.schema).parquet(saved)
+    parsed = rows.mapInPandas(sliced(_parse, "html"), f"id {kind}, url string, host string, path string, blocks array<string>, articles array<int>")
+    parsed = saved_copy(parsed.withColumn("row", F.monotonically_increasing_id()), "page_texts", "parsed")
 
     # The ordered pages are saved as they are dealt, so that both passes see the same partitions.
     order = ["host", "path", "id"]
-    ordered = parsed.select("id", "url", *PAGE, F.col("text").isNotNull().alias("marked")).repartitionByRange(*order)
+    lines = F.transform("blocks", lambda block: F.xxhash64(block)).alias("lines")
+    ordered = parsed.select("id", "row", "host", "path", lines, "articles").repartitionByRange(*order)
     ordered = materialize(ordered.sortWithinPartitions(*order, "lines").withColumn("part", F.spark_partition_id()))
-    page = "struct<host: string, path: string, lines: array<string>>"
+    page = "struct<host: string, path: string, lines: array<bigint>>"
     edges = ordered.mapInPandas(_edges, f"part int, first {page}, second {page}, before_last {page}, last {page}").collect()
     edges.sort(key=lambda e: e["part"])
     before, after = _beyond(edges, "first", "last", "before_last"), _beyond(edges[::-1], "last", "first", "second")
-    compared = ordered.mapInPandas(_difference(before, after), f"id {kind}, url string, text string")
-    texts = parsed.where("text IS NOT NULL").select("id", "url", "text").unionByName(compared)
-    return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
+    decided = saved_copy(ordered.mapInPandas(_difference(before, after), "row bigint, kept array<boolean>"), "page_texts", "decided")
+
+    marked = F.exists("articles", lambda article: article > 0)
+    kept = F.coalesce("kept", F.transform("articles", lambda article: ~F.col("marked") | (article > 0)))
+    found = parsed.withColumn("marked", marked).join(decided, "row", "left").withColumn("kept", kept)
+    text = F.array_join(F.filter("blocks", lambda _, i: F.get("kept", i)), "\n")
+    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))

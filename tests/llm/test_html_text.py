@@ -67,6 +67,13 @@ def test_articles_keep_passages_they_share(spark):
     assert texts(spark, rows) == {i: f"Shared passage\nOwn {i}" for i in range(3)}
 
 
+def test_articles_on_every_page_are_template(spark):
+    notice = "<article><h2>Our paper</h2><p>Read it daily</p></article>"
+    rows = [(i, f"http://h/{i}", f"{notice}<article><p>Shared passage</p><p>Own {i}</p></article>") for i in range(3)]
+    rows += [(10, "http://short/a", "<article><p>One</p></article>"), (11, "http://short/b", "<article><p>One</p><p>Two</p></article>")]
+    assert texts(spark, rows) == {i: f"Shared passage\nOwn {i}" for i in range(3)} | {10: "One", 11: "One\nTwo"}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "plain < text"), (4, "", "<p>" * 3000 + "deep"), (5, "http://h/a", "<article></article>"), (6, "http://h/b", "</div></p>&#0;&bogus;")]
     got = texts(spark, rows)
