@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions.text import md5_bucket, smoothed_idf, terms
-from civitas.operators.joins import fits_broadcast
+from civitas.operators.joins import fits_broadcast, small_side
 from civitas.session import materialize
 
 
@@ -31,17 +31,34 @@ def tokenize(docs: DataFrame) -> DataFrame:
     )
 
 
+def _counted(docs: DataFrame, keys: list[str], values: Column, name: str) -> DataFrame:
+    """``keys``, ``name`` and ``tf``: how often each of the ``values`` occurs in each document.
+
+    A document is counted where it is read, by sorting its own values, so no task holds more than
+    one document's counts.  Only documents that share their line number are added up afterwards.
+    """
+    ordered = docs.select(*keys, F.sort_array(values).alias("_values"))
+    # Equal values lie together, so a count is the way from one first occurrence to the next.
+    firsts = F.filter(F.sequence(F.lit(0), F.size("_values") - 1), lambda i: (i == 0) | (F.get("_values", i) != F.get("_values", i - 1)))
+    starts = ordered.where(F.size("_values") > 0).select(*keys, "_values", firsts.alias("_starts"))
+    run = F.transform("_starts", lambda at, i: F.struct(F.get("_values", at).alias(name), (F.coalesce(F.get("_starts", i + 1), F.size("_values")) - at).cast("bigint").alias("tf")))
+    counts = starts.select(*keys, F.inline(run))
+    repeated = docs.groupBy("line_no").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("line_no").alias("_line_no"))
+    if repeated.isEmpty():
+        return counts
+    repeated, same = small_side(materialize(repeated)), F.col("line_no").eqNullSafe(F.col("_line_no"))
+    added = counts.join(repeated, same, "left_semi").groupBy(*keys, name).agg(F.sum("tf").alias("tf"))
+    return counts.join(repeated, same, "left_anti").unionByName(added)
+
+
 def term_frequencies(docs: DataFrame) -> DataFrame:
     """(line_no, doc_id, term, tf): raw count of each exact term in each document."""
-    exploded = docs.select("line_no", "doc_id", F.explode(terms(F.col("text"))).alias("term"))
-    return exploded.groupBy("line_no", "doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return _counted(docs, ["line_no", "doc_id"], terms(F.col("text")), "term")
 
 
 def hashed_term_frequencies(docs: DataFrame, num_features: int = 100_000) -> DataFrame:
     """(line_no, bucket, tf): term counts per document in ``num_features`` MD5 buckets."""
-    exploded = docs.select("line_no", F.explode(terms(F.col("text"))).alias("term"))
-    bucketed = exploded.select("line_no", md5_bucket(F.col("term"), num_features).alias("bucket"))
-    return bucketed.groupBy("line_no", "bucket").agg(F.count(F.lit(1)).alias("tf"))
+    return _counted(docs, ["line_no"], F.transform(terms(F.col("text")), lambda term: md5_bucket(term, num_features)), "bucket")
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:

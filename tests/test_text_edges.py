@@ -144,3 +144,16 @@ def test_keyword_below_the_least_document_frequency_scores_zero(spark):
     docs = scan_corpus(corpus_df(spark, CORPUS))
     assert search.keyword_matches(docs, "science", min_doc_freq=2).count() == 2
     assert search.keyword_matches(docs, "science", min_doc_freq=3).count() == 0
+
+
+def test_terms_are_counted_where_documents_are_read(spark):
+    rows = [(1, "a", "B b  c"), (2, "b", ""), (3, "c", None), (4, "d", "x")]
+    docs = spark.createDataFrame(rows, "line_no bigint, doc_id string, text string")
+    expected = {(1, "a", "b", 2), (1, "a", "", 1), (1, "a", "c", 1), (2, "b", "", 1), (4, "d", "x", 1)}
+    counts = tfidf.term_frequencies(docs)
+    assert {tuple(r) for r in counts.collect()} == expected
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    numberless = spark.createDataFrame([(None, None, "x y"), (None, None, "y")], docs.schema)
+    twice = tfidf.term_frequencies(docs.union(docs).union(numberless))
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted([(*r[:3], 2 * r[3]) for r in expected] + [(None, None, "x", 1), (None, None, "y", 2)], key=str)
+    assert sum(r.tf for r in tfidf.hashed_term_frequencies(docs, 1).collect()) == 6
