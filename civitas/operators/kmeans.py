@@ -8,7 +8,9 @@ When those partial rows (tasks x runs x k) are few the driver adds them up direc
 otherwise a shuffle aggregate combines them on the executors first, so only runs x k rows
 reach the driver.  Several values of k can share the same passes the same way.
 
-Equal locations are one point with a weight, so a pass costs what distinct places cost.  Random
+Equal locations are one point with a weight, and close ones lie next to each other in blocks.  A
+block is assigned as a whole where one center is the nearest to all of it, so a pass computes the
+distances of single places only along the borders between centers.  Random
 starts are first refined on a bounded random sample of the businesses, where passes are cheap; runs
 that meet there go on as one.  On all points, runs that fall behind for good are given up.
 
@@ -25,7 +27,7 @@ import random
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Center = tuple[float, float]
@@ -52,11 +54,30 @@ _STATS_SCHEMA = "run int, cid int, n long, slat double, slon double, sd2 double,
 _CELLS_PER_CHUNK = 2_000_000
 
 
-def _partial_sums(groups, n_runs: int, kmax: int):
+# Neighbouring places that are assigned together where one center is the nearest to all of them.
+_BLOCK = 64
+
+
+def _place_order(lat: Column, lon: Column) -> Column:
+    """A number by which places sort so that those next to each other are close (Z-order)."""
+
+    def spread(degrees: Column) -> Column:
+        bits = F.floor((degrees + 180) * (1 << 16)).cast("bigint").bitwiseAND(0xFFFFFFFF)
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return spread(lat).bitwiseOR(F.shiftleft(spread(lon), 1))
+
+
+def _partial_sums(groups, n_runs: int, kmax: int, distances: bool):
     """Per-partition partial sums for every run: the map side of one Lloyd iteration.
 
     ``groups`` holds (run rows, center lats, center lons) for runs with the same number of
     centers, so no distance is computed for padding when runs of several k share a pass.
+    A block of places with the same nearest center is added as a whole; places are scored one by
+    one where centers compete within a block, and everywhere if ``distances`` asks for the sums of
+    unsquared distances.
     """
 
     def score(batches):
@@ -65,29 +86,54 @@ def _partial_sums(groups, n_runs: int, kmax: int):
 
         size = n_runs * kmax
         acc = np.zeros((5, size))
+
+        def add(idx, *values):
+            for i, value in enumerate(values):
+                acc[i] += np.bincount(idx.ravel(), weights=value.ravel(), minlength=size)
+
         for pdf in batches:
-            lat_all = pdf["lat"].to_numpy(dtype="float64")
-            lon_all = pdf["lon"].to_numpy(dtype="float64")
-            weight_all = pdf["weight"].to_numpy(dtype="float64")
+            if pdf.empty:
+                continue
+            n_blocks = -(-len(pdf) // _BLOCK)
+            # The last place fills up the last block, without any weight.
+            at = np.minimum(np.arange(n_blocks * _BLOCK), len(pdf) - 1)
+            lat_all, lon_all, weight_all = (pdf[c].to_numpy(dtype="float64")[at].reshape(n_blocks, _BLOCK) for c in ("lat", "lon", "weight"))
+            weight_all.ravel()[len(pdf) :] = 0
+            with np.errstate(invalid="ignore", over="ignore"):
+                n = weight_all.sum(axis=1)
+                mid_lat, mid_lon = (weight_all * lat_all).sum(axis=1) / n, (weight_all * lon_all).sum(axis=1) / n
+                away = (lat_all - mid_lat[:, None]) ** 2 + (lon_all - mid_lon[:, None]) ** 2
+                reach, spread = np.sqrt(away.max(axis=1)), (weight_all * away).sum(axis=1)
             for rows, center_lat, center_lon in groups:
                 g, k = center_lat.shape
-                offsets = (rows * kmax)[None, :]
-                step = max(1, _CELLS_PER_CHUNK // (g * k))
-                for lo in range(0, len(lat_all), step):
-                    lat = lat_all[lo : lo + step, None, None]
-                    lon = lon_all[lo : lo + step, None, None]
-                    weight = np.repeat(weight_all[lo : lo + step], g)
-                    d2 = (lat - center_lat[None]) ** 2 + (lon - center_lon[None]) ** 2
-                    # Infinite coordinates give NaN distances; they rank last, not first.
-                    d2 = np.where(np.isnan(d2), np.inf, d2)
-                    cid = d2.argmin(axis=2)
-                    best = np.take_along_axis(d2, cid[:, :, None], axis=2)[:, :, 0]
-                    idx = (cid + offsets).ravel()
-                    acc[0] += np.bincount(idx, weights=weight, minlength=size)
-                    acc[1] += np.bincount(idx, weights=weight * np.repeat(lat[:, 0, 0], g), minlength=size)
-                    acc[2] += np.bincount(idx, weights=weight * np.repeat(lon[:, 0, 0], g), minlength=size)
-                    acc[3] += np.bincount(idx, weights=weight * best.ravel(), minlength=size)
-                    acc[4] += np.bincount(idx, weights=weight * np.sqrt(best).ravel(), minlength=size)
+                for lo in range(0, n_blocks, max(1, _CELLS_PER_CHUNK // (g * k))):
+                    part = slice(lo, lo + max(1, _CELLS_PER_CHUNK // (g * k)))
+                    block, run = np.indices((len(n[part]), g)).reshape(2, -1) + np.array([[lo], [0]])
+                    if not distances:
+                        with np.errstate(invalid="ignore", over="ignore"):
+                            d2 = (mid_lat[part, None, None] - center_lat) ** 2 + (mid_lon[part, None, None] - center_lon) ** 2
+                            cid = d2.argmin(axis=2)
+                            best = np.take_along_axis(d2, cid[:, :, None], axis=2)[:, :, 0]
+                            np.put_along_axis(d2, cid[:, :, None], np.inf, axis=2)
+                            # A little more than the triangle inequality asks for, against rounding; never true for NaN.
+                            whole = np.sqrt(d2.min(axis=2)) - np.sqrt(best) > 2.001 * reach[part, None] + 1e-12
+                        b, r = np.nonzero(whole)
+                        w = n[part][b]
+                        add(rows[r] * kmax + cid[b, r], w, w * mid_lat[part][b], w * mid_lon[part][b], w * best[b, r] + spread[part][b])
+                        block, run = block[~whole.ravel()], run[~whole.ravel()]
+                    step = max(1, _CELLS_PER_CHUNK // (_BLOCK * k))
+                    for first in range(0, len(block), step):
+                        b, r = block[first : first + step], run[first : first + step]
+                        lat, lon, weight = lat_all[b], lon_all[b], weight_all[b]
+                        with np.errstate(invalid="ignore", over="ignore"):
+                            d2 = (lat[:, :, None] - center_lat[r][:, None]) ** 2 + (lon[:, :, None] - center_lon[r][:, None]) ** 2
+                        # Infinite coordinates give NaN distances; they rank last, not first.
+                        d2 = np.where(np.isnan(d2), np.inf, d2)
+                        cid = d2.argmin(axis=2)
+                        best = np.take_along_axis(d2, cid[:, :, None], axis=2)[:, :, 0]
+                        real = weight > 0
+                        idx, weight, best = ((rows[r] * kmax)[:, None] + cid)[real], weight[real], best[real]
+                        add(idx, weight, weight * lat[real], weight * lon[real], weight * best, weight * np.sqrt(best))
         hit = np.nonzero(acc[0])[0]
         yield pd.DataFrame(
             {
@@ -109,9 +155,13 @@ def _partial_sums(groups, n_runs: int, kmax: int):
 _MAX_DRIVER_PARTIALS = 200_000
 
 
-def _pass_stats(points: DataFrame, runs: dict[int, list[Center]], n_partitions: int | None = None) -> dict[int, dict[int, tuple]]:
+def _pass_stats(
+    points: DataFrame, runs: dict[int, list[Center]], n_partitions: int | None = None, distances: bool = False
+) -> dict[int, dict[int, tuple]]:
     """One pass: per run and nearest center, (n, sum_lat, sum_lon, sum_d2, sum_d).
 
+    ``sum_d``, the sum of unsquared distances, is only complete if ``distances`` asks for it.
+
     Ties between equally near centers go to the lower center index.
     """
     import numpy as np
@@ -129,7 +179,7 @@ def _pass_stats(points: DataFrame, runs: dict[int, list[Center]], n_partitions:
         )
         for _, rows in sorted(by_k.items())
     ]
-    partial = points.mapInPandas(_partial_sums(groups, len(order), kmax), _STATS_SCHEMA)
+    partial = points.mapInPandas(_partial_sums(groups, len(order), kmax, distances), _STATS_SCHEMA)
     parts = n_partitions if n_partitions is not None else points.rdd.getNumPartitions()
     if parts * len(order) * kmax > _MAX_DRIVER_PARTIALS:
         partial = partial.groupBy("run", "cid").agg(*[F.sum(c).alias(c) for c in ("n", "slat", "slon", "sd2", "sd")])
@@ -204,7 +254,8 @@ def fit_many(
     spark = points.sparkSession
     coords = points.select(F.col("lat").cast("double"), F.col("lon").cast("double"))
     places = coords.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("weight"))
-    cached = places.repartition(spark.sparkContext.defaultParallelism, "lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = places.repartition(spark.sparkContext.defaultParallelism, "lat", "lon")
+    cached = dealt.sortWithinPartitions(_place_order(F.col("lat"), F.col("lon"))).persist(StorageLevel.MEMORY_AND_DISK)
     n_partitions = cached.rdd.getNumPartitions()
     try:
         n_points = cached.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
@@ -243,6 +294,11 @@ def fit_many(
                 if shift <= tol:
                     moving.discard(r)
         final = _pass_stats(cached, centers, n_partitions)
+        # A run that settled beats one that was stopped, then the lower cost counts.
+        rank = {r: (r in moving, sum(s[3] for s in final[r].values())) for r in centers}
+        winners = {min((r for r in centers if run_k[r] == k), key=rank.get) for k in {run_k[r] for r in centers}}
+        centers = {r: centers[r] for r in centers if r in winners}
+        final = _pass_stats(cached, centers, n_partitions, distances=True)
     finally:
         cached.unpersist()
 
@@ -250,9 +306,6 @@ def fit_many(
     for r, cs in centers.items():
         k = run_k[r]
         cost = sum(s[3] for s in final[r].values())
-        # A run that settled beats one that was stopped, then the lower cost counts.
-        if k in best and (not best[k].converged, best[k].cost) <= (r in moving, cost):
-            continue
         order = sorted(range(len(cs)), key=lambda i: cs[i])
         relabel = {old: new for new, old in enumerate(order)}
         best[k] = KMeansFit(

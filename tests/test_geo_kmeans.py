@@ -1,9 +1,12 @@
 """k-means fits, saved models and the ownership export against brute-force numpy."""
 
+import math
 import os
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civitas.operators import kmeans
 from civitas.plans import geo_jobs, ownership_jobs
@@ -171,3 +174,23 @@ def test_model_separation_edges(spark):
     assert got[2].k == 2 and got[2].mean_silhouette == pytest.approx(1.0)
     assert got[3].mean_silhouette == pytest.approx(0.0)
     assert got[9].k == 1
+
+
+def test_blocks_of_places_are_assigned_as_a_whole(spark):
+    rng = random.Random(3)
+    rows = [(rng.gauss(37 + i % 2, 0.2), rng.gauss(-122, 0.2), 1 + i % 3) for i in range(3000)] + [(float("inf"), 0.0, 1)]
+    places = spark.createDataFrame(rows, "lat double, lon double, weight bigint").coalesce(1)
+    places = places.sortWithinPartitions(kmeans._place_order(F.col("lat"), F.col("lon")))
+    runs = {4: [(37.0, -122.0), (38.0, -122.0)], 7: [(37.1, -122.2), (37.2, -121.9), (38.0, -122.0)], 9: [(37.0, -122.0)]}
+    expected = {}
+    for run, centers in runs.items():
+        for lat, lon, n in rows:
+            away, near = min((math.hypot(lat - a, lon - b), i) for i, (a, b) in enumerate(centers))
+            sums = expected.setdefault((run, near), [0.0] * 5)
+            for i, value in enumerate((1, lat, lon, away**2, away)):
+                sums[i] += n * value
+    quick, whole = (kmeans._pass_stats(places, runs, distances=d) for d in (False, True))
+    for (run, near), sums in expected.items():
+        assert whole[run][near] == pytest.approx(sums) and quick[run][near][:4] == pytest.approx(sums[:4])
+    # Distances of single places are left out where all of a block goes to one center.
+    assert quick[4][1][4] < whole[4][1][4] / 2
