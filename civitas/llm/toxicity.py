@@ -40,6 +40,8 @@ STEM_LETTERS = range(4, 10)
 REMEMBERED_WORDS = 200_000
 # Sampled documents whose words one task counts at a time.
 TASK_DOCUMENTS = 1_000
+# Entries that a task counts before it hands their counts on.
+COUNTED_ENTRIES = 100_000
 
 SECOND_PERSON = frozenset("you your yours yourself ur u du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti tuyo usted vosotros".split())
 NEAR_WORDS = 4
@@ -63,9 +65,12 @@ def entries_of(word: str) -> Iterator[str]:
 def entry_counts(texts: DataFrame, among: Broadcast | None = None) -> DataFrame:
     """``(entry, n)``: in how many of ``texts`` each lexicon entry occurs, and under ``""`` their number.
 
-    Only entries in the set ``among`` are counted, if it is given.  Each task adds up its own texts.
+    Only entries in the set ``among`` are counted, if it is given.  Each task adds up its own texts
+    and hands its counts on whenever they have become many, so its memory stays small.
     """
 
+    most = COUNTED_ENTRIES
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
         for frame in frames:
@@ -73,7 +78,11 @@ def entry_counts(texts: DataFrame, among: Broadcast | None = None) -> DataFrame:
                 own = {e for word in set(_LETTERS.findall((text or "").lower())) for e in entries_of(word)}
                 found.update(own & among.value if among else own)
                 found[""] += 1
-        yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
+                if len(found) > most:
+                    yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
+                    found.clear()
+        if found:
+            yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
 
     return texts.select("text").mapInPandas(count, "entry string, n bigint").groupBy("entry").agg(F.sum("n").alias("n"))
 

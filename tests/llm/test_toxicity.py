@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from civitas.llm import toxicity
 from civitas.llm.toxicity import THRESHOLD, fit_toxicity
 
 
@@ -46,3 +47,10 @@ def test_rare_toxic_documents_are_learned(spark):
     model = fit_toxicity(documents, labels, max_documents=500)
     scores = {r.toxic: r for r in model.score(documents).join(labels, "doc_id").groupBy("toxic").agg(F.min("score").alias("least"), F.max("score").alias("most")).collect()}
     assert scores[1].least >= THRESHOLD > scores[0].most
+
+
+def test_counts_are_handed_on_in_parts(spark, monkeypatch):
+    texts = spark.createDataFrame([("fine words",), (None,), ("fine day",)], "text string").coalesce(1)
+    whole = {r.entry: r.n for r in toxicity.entry_counts(texts).collect()}
+    monkeypatch.setattr(toxicity, "COUNTED_ENTRIES", 1)
+    assert {r.entry: r.n for r in toxicity.entry_counts(texts).collect()} == whole and whole["fine"] == 2 and whole[""] == 3
