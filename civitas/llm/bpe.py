@@ -6,7 +6,8 @@ two neighbours and pushes the pairs it creates; entries whose pair has changed m
 stale and are skipped when they surface.  A word of n bytes takes O(n log n) steps, so even
 one that fills a whole document is no problem.  Decoding joins the vocabulary's byte strings.
 
-Words repeat, so each Python worker keeps the ids of words it has met, up to a bound.
+Words repeat, so each task keeps the ids of words it has met, up to a bound.  It forgets them at
+its end, because its Python worker lives on and would hold them through all later work.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from civitas.llm.batches import sliced
 # with the space before them, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Words a worker remembers (about 150 bytes each) before it starts afresh.
+# Words a task remembers (about 150 bytes each) before it starts afresh.
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 40
 
@@ -131,6 +133,20 @@ def codec(definition: str) -> BytePairCodec:
     return _CODECS[definition]
 
 
+def encoded(frames: Iterator[pd.DataFrame], definition: str) -> Iterator[pd.DataFrame]:
+    """``(id, ids, decoded)`` of the ``(id, text)`` rows of one task."""
+    own = codec(definition)
+
+    def work(frame: pd.DataFrame) -> pd.DataFrame:
+        ids = [own.encode(text) for text in frame["text"]]
+        return pd.DataFrame({"id": frame["id"], "ids": ids, "decoded": [own.decode(x) for x in ids]})
+
+    try:
+        yield from sliced(work)(frames)
+    finally:
+        own.clear()
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode the ids again.
 
@@ -143,11 +159,6 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, id_col: str = "d
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
 
-    def work(frame: pd.DataFrame) -> pd.DataFrame:
-        own = codec(definition.value)
-        ids = [own.encode(text) for text in frame["text"]]
-        return pd.DataFrame({"id": frame["id"], "ids": ids, "decoded": [own.decode(x) for x in ids]})
-
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    encoded = rows.mapInPandas(sliced(work), f"id {rows.schema['id'].dataType.simpleString()}, ids binary, decoded string")
-    return encoded.select(F.col("id").alias(id_col), "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), "decoded")
+    found = rows.mapInPandas(lambda frames: encoded(frames, definition.value), f"id {rows.schema['id'].dataType.simpleString()}, ids binary, decoded string")
+    return found.select(F.col("id").alias(id_col), "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), "decoded")

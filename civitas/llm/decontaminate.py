@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from civitas.llm.batches import sliced
 from civitas.session import materialize
@@ -167,13 +166,13 @@ def benchmark_matches(
     text_col: str = "text",
     item_col: str = "item_id",
     window: int = WINDOW_WORDS,
-    keep_text: bool = False,
+    cut_text: bool = False,
 ) -> DataFrame:
     """Where each document repeats benchmark passages.
 
     Returns one row per input row: the id, ``n_words``, ``spans`` (hit word ranges, first word
     and one past the last, merged) and ``items`` (ids, as text, of the items with a window in
-    the document); with ``keep_text`` also ``text``.  A null text has no words.  An item without
+    the document); with ``cut_text`` also ``text`` without those ranges.  A null text has no words.  An item without
     words matches nothing, one shorter than the window matches as a whole.  Other columns are
     ignored; empty tables give no rows or no hits.
     """
@@ -187,7 +186,7 @@ def benchmark_matches(
         block = next(blocks, None)
         last = block is None
 
-        def work(frame: pd.DataFrame, sent=sent, keep=keep_text or not last) -> pd.DataFrame:
+        def work(frame: pd.DataFrame, sent=sent, last=last) -> pd.DataFrame:
             automaton, n_words, spans, items = _automaton(sent.value, window), [], [], []
             for text, old_spans, old_items in zip(frame["text"], frame["spans"], frame["items"], strict=True):
                 words = _WORD.findall(lowered(text))
@@ -195,15 +194,17 @@ def benchmark_matches(
                 n_words.append(len(words))
                 spans.append(_merged([*map(tuple, old_spans), *hit]) if len(old_spans) else hit)
                 items.append(sorted(found.union(old_items)))
-            out = {"id": frame["id"], "text": frame["text"] if keep else None, "n_words": n_words, "spans": spans, "items": items}
-            return pd.DataFrame(out)
+            texts = frame["text"]
+            if last:
+                texts = [without_spans(t, s) if s else t for t, s in zip(texts, spans, strict=True)] if cut_text else None
+            return pd.DataFrame({"id": frame["id"], "text": texts, "n_words": n_words, "spans": spans, "items": items})
 
         rows = rows.mapInPandas(sliced(work), f"id {kind}, text string, n_words bigint, spans array<array<int>>, items array<string>")
         if not last:
             rows = materialize(rows)
             sent.destroy()
     found = rows.withColumnRenamed("id", id_col)
-    return found if keep_text else found.drop("text")
+    return found if cut_text else found.drop("text")
 
 
 def without_spans(text: str, spans: list) -> str:
@@ -234,17 +235,10 @@ def decontaminate(
     """
     others = [F.col(c) for c in documents.columns if c != text_col]
     rows = documents.select(F.struct(*others).alias("row"), F.col(text_col).alias("text"))
-    found = benchmark_matches(rows, benchmark, "row", "text", window=window, keep_text=True)
+    found = benchmark_matches(rows, benchmark, "row", "text", window=window, cut_text=True)
     hit_words = F.aggregate("spans", F.lit(0), lambda n, s: n + s[1] - s[0])
     stays = found.where((F.col("n_words") == 0) | (hit_words <= max_coverage * F.col("n_words")))
-    hit = F.size("spans") > 0
-    stays = stays.select("row", hit.alias("hit"), F.when(hit, _cut("text", "spans")).otherwise(F.col("text")).alias("text"))
     changed = {text_col: F.col("text")}
     if length_col:
-        changed[length_col] = F.when(F.col("hit"), F.length("text")).otherwise(F.col("row")[length_col]).cast(documents.schema[length_col].dataType)
+        changed[length_col] = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row")[length_col]).cast(documents.schema[length_col].dataType)
     return stays.select(*((changed[c] if c in changed else F.col("row")[c]).alias(c) for c in documents.columns))
-
-
-@F.pandas_udf(StringType())
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series([without_spans(t, s) if t and len(s) else t for t, s in zip(texts, spans, strict=True)], dtype=object)

@@ -5,11 +5,12 @@ import sys
 import unicodedata
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from civitas.llm.bpe import BytePairCodec, encode_documents
+from civitas.llm.bpe import BytePairCodec, codec, encode_documents, encoded
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", " ", "\n\n  x", "it's we'LL", "<|endoftext|>", "a<|endoftext|>b <|endoftext|", "éñß 漢字 \U0001f600", "a" * 5000, "x1 22 %%%    y", "tab\tend \r\n"]
@@ -54,3 +55,11 @@ def test_documents(spark):
     assert {i: r.decoded for i, r in got.items()} == {i: t or "" for i, t, _ in rows}
     assert all(len(r.ids) == 4 * r.n_tokens for r in got.values()) and got[0].n_tokens == 0
     assert encode_documents(spark.createDataFrame([], "doc_id int, text string"), FILE).count() == 0
+
+
+def test_words_are_forgotten_after_a_task():
+    with open(FILE, encoding="utf-8") as f:
+        definition = f.read()
+    frames = encoded(iter([pd.DataFrame({"id": [1], "text": ["some words"]})] * 2), definition)
+    assert next(frames).decoded.tolist() == ["some words"] and len(codec(definition)) == 2
+    assert len(list(frames)) == 1 and not codec(definition)

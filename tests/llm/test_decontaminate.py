@@ -60,6 +60,20 @@ def test_matches_and_cuts(spark):
     assert list(left[1].asDict()) == docs.columns
 
 
+def test_passages_are_cut_where_they_are_found(spark, capsys):
+    """One Python step, so that a task needs one worker and texts are sent to it once."""
+    decontaminate(*tables(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInPandas") == 1 and "EvalPython" not in plan
+
+
+def test_cuts_of_all_blocks_of_items(spark, monkeypatch):
+    docs, items = tables(spark)
+    whole = sorted(map(str, decontaminate(docs, items, length_col="n_chars").collect()))
+    monkeypatch.setattr(module, "BLOCK_CHARS", 5)
+    assert sorted(map(str, decontaminate(docs, items, length_col="n_chars").collect())) == whole
+
+
 def test_blocks_of_items_add_up(spark, monkeypatch):
     docs, items = tables(spark)
     whole = sorted(map(str, benchmark_matches(docs, items).collect()))
