@@ -60,14 +60,24 @@ class WordTokenizer(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The merges alone: all that units of visible ASCII signs in lower case need.
+        self.merges = Tokenizer(self.tokenizer.model)
         self.units: dict[str, bytes] = {}
 
     def _learn(self, words: dict[int, str]) -> None:
-        # Signs that combine, and special tokens, are left to the tokenizer as they are.
-        split = {k: [w] if max(w) >= "\u0300" or "<|" in w else _UNITS(w.lower()) for k, w in words.items()}
-        new = list(set(chain.from_iterable(split.values())) - self.units.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.units.update((u, array("I", c.ids).tobytes()) for u, c in zip(new, coded, strict=True))
+        split: dict[int, list[str]] = {}
+        for k, w in words.items():
+            if w.isascii() and w.isalpha():
+                split[k] = [w.lower()]
+            else:
+                # Signs that combine, and special tokens, are left to the tokenizer as they are.
+                split[k] = [w] if max(w) >= "\u0300" or "<|" in w else _UNITS(w.lower())
+        plain, other = [], []
+        for u in set(chain.from_iterable(split.values())) - self.units.keys():
+            (plain if u.isascii() and u.isprintable() and "<|" not in u else other).append(u)
+        for tokenizer, units in ((self.merges, plain), (self.tokenizer, other)):
+            coded = tokenizer.encode_batch_fast(units, add_special_tokens=False)
+            self.units.update((u, array("I", c.ids).tobytes()) for u, c in zip(units, coded, strict=True))
         self.update((k, b"".join([self.units[u] for u in units])) for k, units in split.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

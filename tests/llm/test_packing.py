@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from civitas.llm import packing
-from civitas.llm.packing import best_fit, local_search, pack, token_pieces
+from civitas.llm.packing import WordTokenizer, best_fit, local_search, pack, token_pieces
 
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -29,6 +29,21 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert all(len(p) == 4096 for p in found[i][:-1]) and 0 < len(found[i][-1]) <= 4096
 
 
+def test_plain_words_need_only_the_merges():
+    class Recorder:
+        def encode_batch_fast(self, units, **settings):
+            seen.extend(units)
+            return library.encode_batch_fast(units, **settings)
+
+    seen: list[str] = []
+    with open(TOKENIZER_FILE, encoding="utf-8") as f:
+        coder = WordTokenizer(f.read())
+    library, coder.tokenizer = coder.tokenizer, Recorder()
+    text = "The x_Y's 'LL, 42%%\x00\x7f naïve <|endoftext|>END <| <|startoftext Köln"
+    assert coder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(seen) == sorted(["%%\x00\x7f", "naïve", "<|endoftext|>END", "<|", "<|startoftext", "köln"])
+
+
 @pytest.mark.parametrize("group", [20_000, 150])
 def test_sequences_have_no_gaps_and_are_few(spark, monkeypatch, group):
     monkeypatch.setattr(packing, "GROUP_PIECES", group)
