@@ -71,5 +71,30 @@ def test_chains_ties_and_exact_distances(spark, monkeypatch, places):
         check(districts.dense_districts(df, 1.0, density), expected)
 
 
+@pytest.mark.parametrize("group", [1_000_000, 300])
+def test_places_settled_by_boxes_and_in_parts(spark, monkeypatch, group):
+    """A crowded area across several tiles, with places settled by boxes and tiles dealt into parts."""
+    monkeypatch.setattr(districts, "OPEN_PLACES", 0)
+    monkeypatch.setattr(districts, "GROUP_PLACES", group)
+    rng = np.random.default_rng(8)
+    at = np.concatenate([rng.normal((0, 0), 1.5, size=(900, 2)), rng.normal((4.5, 3), 0.8, size=(500, 2)), rng.uniform(-6, 6, size=(300, 2))])
+    points = [(i, float(lat), float(lon)) for i, (lat, lon) in enumerate(at.round(2))]
+    expected = all_pairs(points, 1.0, 20)
+    assert expected
+    check(districts.dense_districts(spark.createDataFrame(points, "line_no bigint, lat double, lon double"), 1.0, 20), expected)
+
+
+def test_cells_do_not_multiply_with_places(spark, monkeypatch):
+    """A crowded area is cut into as many cells as a sparse one, so pairs of cells do not grow with the places."""
+    asked = []
+    real = districts._offsets
+    monkeypatch.setattr(districts, "_offsets", lambda cells, slack: asked.append(cells) or real(cells, slack))
+    monkeypatch.setattr(districts, "PLACES", 10)
+    for n in (20, 2_000):
+        points = [(i, (i % 50) / 25, (i // 50) / 20) for i in range(n)]
+        districts.dense_districts(spark.createDataFrame(points, "line_no bigint, lat double, lon double"), 1.0, 5)
+    assert asked[0] == asked[1]
+
+
 def test_no_points(spark):
     assert districts.dense_districts(spark.createDataFrame([], "line_no bigint, lat double, lon double"), 0.002, 500).isEmpty()
