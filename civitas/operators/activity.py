unfiled_taxes: join filings to places once per location

Symptom: The job shuffled 183 MB for 0.07 GB of input, most of it to bring places and filings together.
Evidence: Places were expanded to a row per tax year before the join, so 2.8 million rows (89 MB) were dealt out anew by location and year.
Fix: The years that a location filed for are gathered into one row. Places are already grouped by location, so the join needs no further shuffle of them, and they are expanded to years after it.
Effect: at 1 GB of input CPU 621 -> 495 s, shuffle 2.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 415 -> 117 MB; at 6 GB of input CPU 1889 -> 1612 s, shuffle 12.75 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 4.13 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 275 -> 180 MB; with hot keys, at 1 GB of input CPU 506 -> 469 s, shuffle 2.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 415 -> 117 MB.

@@ -44,15 +44,16 @@ def unfiled_taxes(places: DataFrame, filings: DataFrame) -> DataFrame:
 
     ``places`` has owner, location_id, line_no, ``start`` and ``end``.  The last line of a location
     counts.  A place is due in every tax year of ``filings`` in which it was open for a day at least,
-    and has filed if any filing names it, the year and an amount.  Years become rows from one array of
-    them beside each place, so no place meets filings other than its own.
+    and has filed if any filing names it, the year and an amount.  Places and filings meet as one row for
+    each location; due years become rows only after that, so no row per place and year is shuffled for the join.
     """
     known = places.where(F.col("location_id") != "").groupBy("location_id").agg(F.max_by(F.struct("owner", "start", "end"), "line_no").alias("last"))
     dated = known.select("location_id", "last.owner", written_date(F.col("last.start")).alias("opened"), written_date(F.col("last.end")).alias("closed"))
     open_until = F.when(F.col("closed") >= F.col("opened"), F.year("closed"))
     years = filings.agg(F.array_sort(F.collect_set("tax_year")).alias("years"))  # one row
     due_in = F.filter("years", lambda y: (y >= F.year("opened")) & (open_until.isNull() | (y <= open_until)))
-    due = dated.where(F.col("opened").isNotNull()).join(F.broadcast(years)).select("owner", "location_id", F.explode(due_in).alias("tax_year"))
-    filed = filings.where(F.col("tax_paid").isNotNull()).select("location_id", "tax_year").distinct().withColumn("filed", F.lit(1))
-    told = due.join(filed, ["location_id", "tax_year"], "left")
-    return told.groupBy("owner", "tax_year").agg(F.count(F.lit(1)).alias("n_due"), F.count_if(F.col("filed").isNull()).alias("n_unfiled"))
+    filed = filings.where(F.col("tax_paid").isNotNull()).groupBy("location_id").agg(F.collect_set("tax_year").alias("filed"))
+    told = dated.where(F.col("opened").isNotNull()).join(filed, "location_id", "left").join(F.broadcast(years))
+    due = told.select("owner", "filed", F.explode(due_in).alias("tax_year"))
+    unfiled = F.col("filed").isNull() | ~F.array_contains("filed", F.col("tax_year"))
+    return due.groupBy("owner", "tax_year").agg(F.count(F.lit(1)).alias("n_due"), F.count_if(unfiled).alias("n_unfiled"))

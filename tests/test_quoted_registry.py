@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from civitas.operators import activity
 from civitas.plans import registry_jobs
 from civitas.sources.registry import scan_registry_quoted
 from helpers import lines_df, quoted_fields, table_rows
@@ -111,3 +112,34 @@ def test_unfiled_taxes(spark, data_root, folder):
     got = registry_jobs.unfiled_taxes(spark, os.path.join(data_root, folder))
     assert got.columns == ["owner", "tax_year", "n_due", "n_unfiled"]
     assert {tuple(r) for r in got.collect()} == want and want
+
+
+def made_up_taxes(spark):
+    places = [
+        (1, "old owner", "a", "01/01/2010", None),  # a later line of the same location counts
+        (2, "Ann", "a", "06/30/2016", ""),
+        (3, "Ann", "b", "2015-01-01", "2016-01-01"),
+        (4, None, "c", "01/01/2017", "01/01/2001"),  # closed before it opened: still open
+        (5, "Bob", "d", "no date", None),
+        (6, "Bob", "", "01/01/2010", None),
+        (7, "Bob", None, "01/01/2010", None),
+    ]
+    filings = [("a", 2016, 1), ("a", 2016, 2), ("a", 2017, None), ("b", 2015, 0), ("b", 2017, 5), ("c", None, 5), (None, 2017, 5), ("", 2016, 5), ("x", 2015, 5)]
+    return (
+        spark.createDataFrame(places, "line_no bigint, owner string, location_id string, start string, end string"),
+        spark.createDataFrame(filings, "location_id string, tax_year int, tax_paid int"),
+    )
+
+
+def test_unfiled_taxes_with_missing_and_repeated_values(spark):
+    places, filings = made_up_taxes(spark)
+    want = [("Ann", 2015, 1, 0), ("Ann", 2016, 2, 1), ("Ann", 2017, 1, 1), (None, 2017, 1, 1)]
+    for one, other in ((places, filings), (places.union(places), filings.union(filings))):
+        assert Counter(tuple(r) for r in activity.unfiled_taxes(one, other).collect()) == Counter(want)
+    assert activity.unfiled_taxes(places, filings.limit(0)).count() == activity.unfiled_taxes(places.limit(0), filings).count() == 0
+
+
+def test_due_years_are_shuffled_only_to_count_them(spark):
+    plan = activity.unfiled_taxes(*made_up_taxes(spark))._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert [re.sub(r"#\d+", "", keys) for keys in dealt if "tax_year" in keys] == ["owner, tax_year"]
