@@ -29,6 +29,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = saved_copy(read, "text_files", "lines")
     blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    blocks = saved_copy(blocks, "text_files", "blocks")  # else every use below counts all lines again
     # One row per block of a file; files come first, so that the window is over few rows each.
     files = blocks.groupBy("file").agg(F.sum("n").alias("n_file"))
     before_file = F.sum("n_file").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 import tempfile
 
 from civitas.plans import registry_jobs
@@ -43,6 +44,23 @@ def test_lines_keep_their_numbers_when_files_are_split_anew(spark):
     assert seen == [{f"line {i}": i + 1 for i in range(30_000)}] * 3
 
 
+def test_lines_are_counted_once(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-text-test-")
+    for name, text in (("a.txt", "one\n\none\n"), ("b.txt", "two")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    lines = read_text_lines(spark, folder)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("ReadSchema: struct<[^>]*place:bigint", plan)) == 1  # no second scan of all lines to count them
+    assert sorted(map(tuple, lines.collect())) == [(1, "one"), (2, ""), (3, "one"), (4, "two")]
+
+
+def test_empty_files_have_no_lines(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-text-test-")
+    open(os.path.join(folder, "a.txt"), "w").close()
+    assert read_text_lines(spark, folder).collect() == []
+
+
 def report(spark, data_dir, name):
     folder = result_path(spark, data_dir, "reports", name).removeprefix("file:")
     return [line.rstrip("\n") for part in sorted(glob.glob(f"{folder}/part-*")) for line in open(part, encoding="utf-8")]
