@@ -121,13 +121,13 @@ def start_registry_rejects(
     lines = read_stream(spark, source_dir, LINES_SCHEMA, files_per_batch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        checked = geo.with_reason(batch).persist()  # both tables are written from one check of each line
         try:
-            rejects, passing = geo.split_usable(batch)
+            rejects, passing = geo.split_usable(checked)
             write_batch(rejects, quarantine, batch_id)
             write_batch(passing, usable, batch_id)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return start(lines.writeStream.foreachBatch(publish), checkpoint, run_once)
 

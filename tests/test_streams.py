@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -63,3 +64,26 @@ def test_counts_stay_right_across_compactions_and_batch_sizes(spark, monkeypatch
         assert {tuple(r) for r in registry_stream.current_owner_counts(spark, output).collect()} == {(f"Owner {i}", 10) for i in range(7)}
         assert len(os.listdir(os.path.join(output, "updates"))) >= (8 if files else 1)
     assert {"batch_id=2", "batch_id=5"} <= set(os.listdir(os.path.join(root, "one", "whole")))
+
+
+def test_lines_are_checked_once_for_both_tables(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="civitas-stream-test-")
+    incoming, checkpoint, quarantine, usable = (os.path.join(root, p) for p in ("incoming", "checkpoint", "quarantine", "usable"))
+    plans, write = [], registry_stream.write_batch
+
+    def seen(df, output, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, output, batch_id)
+
+    monkeypatch.setattr(registry_stream, "write_batch", seen)
+    good, far = registry_line(), registry_line(city="Oakland")
+    halves = [[(1, good), (2, far), (3, ""), (3, "")], [(4, good), (5, registry_line(lat="3F")), (None, far), (6, None)]]
+    for half in halves:
+        spark.createDataFrame(half, "line_no bigint, line string").write.mode("append").parquet(incoming)
+        registry_stream.start_registry_rejects(spark, incoming, checkpoint, quarantine, usable).awaitTermination()
+    # Above the kept lines no plan splits or tests a line again.
+    assert len(plans) == 4 and all("InMemoryRelation" in p and "split(" not in p.partition("InMemoryRelation")[0] for p in plans)
+    rejects = Counter(map(tuple, registry_stream.current_rejects(spark, quarantine).collect()))
+    assert rejects == Counter([(2, "not_in_city", far), (3, "short", ""), (3, "short", ""), (5, "bad_latitude", halves[1][1][1]), (None, "not_in_city", far)])
+    passed = common.read_batches(spark, usable, registry_stream.USABLE_SCHEMA).select("line_no", "line")
+    assert Counter(map(tuple, passed.collect())) == Counter([(1, good), (4, good), (6, None)])
